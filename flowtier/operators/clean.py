@@ -29,12 +29,13 @@ def all_measurements_finite(columns=MEASUREMENTS) -> Column:
 def distinct_flows(flows: DataFrame, key: str = KEY) -> DataFrame:
     """One row per flow key.
 
-    Copies of a key are identical, so any copy may stand for the key.  The
-    de-duplication is a hash aggregate on the key with a map-side partial
-    step, so a key repeated inside one input split is collapsed before the
-    shuffle; Catalyst prunes the columns the caller never reads.
+    Copies of a key are identical in every column, so removing duplicate
+    rows leaves one row per key.  ``distinct`` plans a hash aggregate with a
+    map-side partial step (a key repeated inside one input split collapses
+    before the shuffle), where a per-key ``first`` would force a sort-based
+    aggregate.  Callers project the columns they need before calling it.
     """
-    return flows.dropDuplicates([key])
+    return flows.distinct()
 
 
 def clean(flows: DataFrame, key: str = KEY) -> DataFrame:

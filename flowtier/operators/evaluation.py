@@ -22,8 +22,12 @@ RUN = "run_id"
 
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
-    """One row per (run, flow); a retried write repeats rows exactly."""
-    return predictions.dropDuplicates([RUN, KEY])
+    """One row per (run, flow).
+
+    A retried write repeats rows exactly, so a hash ``distinct`` over the
+    columns the caller kept is enough.
+    """
+    return predictions.distinct()
 
 
 def probability_column(scores: str = "scores", kind: str = "score_kind") -> Column:

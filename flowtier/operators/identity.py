@@ -31,9 +31,14 @@ def with_ordinal(
     The order columns must identify a row.  Rows are range-partitioned on
     the order and sorted inside each partition; each row's position is its
     partition's offset plus its index inside the partition.  Only one count
-    per partition travels to the driver side of the plan (a table bounded by
-    the partition count, hence broadcast), so no task ever holds more than
-    its own range, however skewed a file or key is.
+    per partition is aggregated (a table bounded by the partition count,
+    hence broadcast), so no task ever holds more than its own range, however
+    skewed a file or key is.
+
+    The range bounds come from a sample, so the partitioned rows are
+    checkpointed to the shared checkpoint folder once: the offsets and the
+    rows then read the same partitions, and a lost executor cannot change
+    them.  Callers pass only the columns they need.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -41,6 +46,7 @@ def with_ordinal(
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
