@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from flowtier.functions.scalar import sha256_prefix
 from flowtier.operators.clean import KEY, distinct_flows
 from flowtier.schema import PORT, SEED
+from flowtier.session import ensure_checkpoint_dir
 
 
 def port_hash(port_col: str = PORT, length: int = 16):
@@ -41,6 +42,7 @@ def with_ordinal(
     them.  Callers pass only the columns they need.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)

@@ -28,13 +28,19 @@ def shared_dir(spark: SparkSession) -> str:
     if conf is None:
         conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; flowtier needs a shared folder "
-            "for the tables its jobs write"
-        )
+        # Unset: fall back to a folder beside the warehouse, which a cluster
+        # keeps on shared storage, and register it for checkpoint().
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        conf = f"{warehouse}/_flowtier_checkpoints"
+        spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``checkpoint()`` has a shared folder; return that folder."""
+    return shared_dir(spark)
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/flowtier/{job}/{uuid.uuid4().hex}"
