@@ -122,17 +122,17 @@ def split_quotas(counts: DataFrame, test_share: float, by: str = "risk_tier") ->
 
 def stratified_split_of(
     df: DataFrame, by: str = "risk_tier", test_share: float = 0.2, seed: int = SEED,
-    key_col: str = KEY,
+    key_col: str = KEY, purpose: str = "split", labels: tuple[str, str] = ("test", "train"),
 ) -> DataFrame:
     """Add ``split`` = 'test' for each stratum's quota of rows, else 'train'."""
     counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
     quotas = split_quotas(counts, test_share, by)
-    test = select_quota(df.select(key_col, by), by, quotas, "split", seed, key_col).select(
+    test = select_quota(df.select(key_col, by), by, quotas, purpose, seed, key_col).select(
         F.col(key_col).alias("_tk")
     )
     return df.join(test.withColumn("_test", F.lit(True)), F.col(key_col) == F.col("_tk"), "left").select(
         *df.columns,
-        F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        F.when(F.col("_test"), F.lit(labels[0])).otherwise(F.lit(labels[1])).alias("split"),
     )
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from flowtier.operators.identity import with_ordinal
 from flowtier.schema import SEED
-from flowtier.session import small
+from flowtier.session import ship_package, small
 
 _CAND = T.StructType([
     T.StructField("_g", T.StringType()),
@@ -79,6 +79,7 @@ def _search_blocks(blocks: DataFrame, k: int) -> DataFrame:
     r = blocks.select(
         F.col("_g").alias("_g2"), F.col("_keys").alias("_rk"), F.col("_vecs").alias("_rv")
     )
+    ship_package(blocks.sparkSession)
     pairs = q.join(r, F.col("_g") == F.col("_g2")).select("_g", "_qk", "_qv", "_rk", "_rv")
     return pairs.mapInPandas(_top_k_pairs(k), _CAND)
 
@@ -143,6 +144,7 @@ def approx_neighbors(
             "_g", F.col("_b").alias("_qb"), F.col("_keys").alias("_qk"), F.col("_vecs").alias("_qv"),
             F.col("_keys").alias("_rk"), F.col("_vecs").alias("_rv"),
         ).select("_g", "_qk", "_qv", "_rk", "_rv")
+        ship_package(same.sparkSession)
         found.append(same.mapInPandas(_top_k_pairs(k), _CAND))
     cand = found[0]
     for c in found[1:]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowtier.operators import clean as cl
 from flowtier.operators import features as ft
@@ -10,6 +11,7 @@ from flowtier.operators import identity as ident
 from flowtier.operators import policy as pol
 from flowtier.operators import sampling as smp
 from flowtier.operators import scaling as sc
+from flowtier.operators import smote as sm
 from flowtier.operators import weights as wt
 from flowtier.sources import capture as cap
 from flowtier.sources.tables import Tables
@@ -132,3 +134,29 @@ def capture_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def capture_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return cap.capture_file_ingest(Tables(spark, folder).capture_lines)
 
+
+
+def _scaled_tiered(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    fm = ft.labelled_feature_matrix(t.flows)
+    fit = sc.robust_scaler_fit(fm.select("features"))
+    scaled = sc.robust_scale_apply(fm, fit)
+    return pol.with_risk_tier(scaled, t.label_tiers).select(cl.KEY, "risk_tier", "scaled")
+
+
+def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tier of robust-scaled clean flows grown to the largest (exact k=3 neighbours)."""
+    return sm.oversample(_scaled_tiered(spark, folder), "risk_tier", cl.KEY, "scaled", 3)
+
+
+def smote_approx_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """As smote_oversample; tiers above the exact-search limit use projection windows."""
+    return sm.oversample(
+        _scaled_tiered(spark, folder), "risk_tier", cl.KEY, "scaled", 3, method="auto",
+    )
+
+
+def smote_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedding classes balanced by interpolating near same-label vectors."""
+    emb = Tables(spark, folder).embeddings.dropDuplicates(["vec_id"]).filter(F.col("label").isNotNull())
+    return sm.oversample(emb, "label", "vec_id", "embedding", 3)

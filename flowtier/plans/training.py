@@ -22,6 +22,7 @@ from flowtier.operators.scaling import (
     _constants, network_scale_column, network_scaler_fit, robust_scale_column, robust_scaler_fit,
 )
 from flowtier.schema import SEED
+from flowtier.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,10 @@ def prepare(flows: DataFrame, label_tiers: DataFrame, fraction: float = 0.2,
     tiered = with_risk_tier(lf, label_tiers).select(KEY, "label", "risk_tier", "features")
     sample = stratified_sample_of(tiered.select(KEY, "label", "risk_tier"), "label", fraction, seed)
     split = stratified_split_of(sample.select(KEY, "risk_tier"), "risk_tier", test_share, seed)
-    rows = split.select(KEY, "split").join(tiered, KEY)
+    # The sampled rows feed the scaler fit, the scaling, oversampling and
+    # every epoch, so they are written once to the shared checkpoint folder.
+    ensure_checkpoint_dir(flows.sparkSession)
+    rows = split.select(KEY, "split").join(tiered, KEY).checkpoint(eager=True)
     return Split(rows=rows, clean=tiered)
 
 
