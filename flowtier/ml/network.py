@@ -271,3 +271,29 @@ def load_weights(spark: SparkSession, path: str) -> Network:
     params = {r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(r["shape"]) for r in rows}
     cw = params.pop("class_weights")
     return Network(params=params, class_weights=cw)
+
+
+def save_training_state(spark: SparkSession, snapshot: dict, path: str) -> None:
+    """Store the resumable training state (weights, optimiser, counters) after an epoch.
+
+    Each epoch writes its own folder, so a crash while writing never
+    damages the last complete state.
+    """
+    import pickle
+
+    epoch = int(snapshot["ctl"]["epoch"])
+    blob = pickle.dumps(snapshot, protocol=pickle.HIGHEST_PROTOCOL)
+    spark.createDataFrame([(epoch, bytearray(blob))], "epoch int, state binary").coalesce(1).write.mode(
+        "overwrite").parquet(f"{path}/epoch={epoch:05d}")
+
+
+def load_training_state(spark: SparkSession, path: str) -> dict | None:
+    """The state after the last completed epoch, or None when there is none."""
+    import pickle
+
+    from flowtier.sources.reports import _exists
+
+    if not _exists(spark, path):
+        return None
+    row = spark.read.parquet(path).orderBy(F.desc("epoch")).select("state").first()
+    return None if row is None else pickle.loads(bytes(row["state"]))

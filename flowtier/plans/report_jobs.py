@@ -123,3 +123,54 @@ def training_curves(spark: SparkSession, folder: str) -> DataFrame:
 def run_training_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return hist.run_training_summary(t.epoch_history, t.model_runs)
+
+
+def model_report_job(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild every dashboard table of the stored runs and write them out.
+
+    Tables: tier support, class report, overall metrics, confusion counts,
+    normalised confusion, outcomes, prediction flows, importance shares, top
+    features, cumulative importance and training curves.  The confusion
+    counts are computed once and every matrix-based table derives from that
+    16-row-per-run table.  Returns one row per written table: name, rows
+    and location.
+    """
+    from flowtier.session import new_output_dir
+
+    t = Tables(spark, folder)
+    preds = t.flow_predictions
+    scores, hist = t.feature_scores, t.epoch_history
+    if run_id is not None:
+        preds = preds.filter(F.col("run_id") == run_id)
+        scores = scores.filter(F.col("run_id") == run_id)
+        hist = hist.filter(F.col("run_id") == run_id)
+    out = new_output_dir(spark, "model_report_job")
+    cm = ev.confusion_matrix(preds, t.flows, t.label_tiers)
+    cm.write.mode("overwrite").parquet(f"{out}/confusion_matrix")
+    cm = spark.read.parquet(f"{out}/confusion_matrix")
+    tables = {
+        "confusion_matrix": cm,
+        "tier_support": ev.tier_support(cm),
+        "class_report": ev.class_report(cm, t.response_policy),
+        "overall_metrics": ev.overall_metrics(cm),
+        "normalized_confusion": ev.normalized_confusion(cm),
+        "prediction_outcomes": ev.prediction_outcomes(cm),
+        "prediction_flows": ev.prediction_flows(cm, t.response_policy),
+        "importance_shares": imp.normalize_importance(scores),
+        "top_features": imp.top_features(scores, 20),
+        "cumulative_importance": imp.cumulative_importance(scores),
+        "training_curves": history_curves(hist, t.model_runs),
+    }
+    rows = []
+    for name, df in tables.items():
+        path = f"{out}/{name}"
+        if name != "confusion_matrix":
+            df.write.mode("overwrite").parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "report string, n_rows long, path string")
+
+
+def history_curves(history: DataFrame, runs: DataFrame) -> DataFrame:
+    from flowtier.operators.history import training_curves as curves
+
+    return curves(history, runs)

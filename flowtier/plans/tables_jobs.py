@@ -160,3 +160,25 @@ def smote_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embedding classes balanced by interpolating near same-label vectors."""
     emb = Tables(spark, folder).embeddings.dropDuplicates(["vec_id"]).filter(F.col("label").isNotNull())
     return sm.oversample(emb, "label", "vec_id", "embedding", 3)
+
+
+def flow_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge freshly parsed capture rows into the flow store, twice.
+
+    The store is written as a table; the second merge of the same rows must
+    leave it unchanged, and the job returns the store after that merge.
+    Malformed capture lines are written to a quarantine table.
+    """
+    from flowtier.session import new_output_dir
+    from flowtier.sources import flow_store as fs
+
+    t = Tables(spark, folder)
+    out = new_output_dir(spark, "flow_store_upsert")
+    incoming = cap.capture_file_ingest(t.capture_lines)
+    cap.capture_rejects(t.capture_lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    fs.merge(fs.store_rows(t.flows), incoming).write.mode("overwrite").parquet(f"{out}/store_1")
+    again = fs.merge(spark.read.parquet(f"{out}/store_1"), incoming)
+    again.write.mode("overwrite").parquet(f"{out}/store_2")
+    return spark.read.parquet(f"{out}/store_2").select(
+        "capture_file", "line_no", "destination_port", "label", "origin"
+    )
