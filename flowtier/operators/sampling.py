@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from flowtier.operators.clean import KEY, clean
 from flowtier.operators.policy import with_risk_tier
 from flowtier.schema import SEED
-from flowtier.session import small
+from flowtier.session import ensure_checkpoint_dir
 
 BUCKET_HEX = 4
 
@@ -70,14 +70,15 @@ def select_quota(
             (F.col("_quota") - F.col("_before")).alias("_need"),
         )
     )
-    joined = scored.join(small(boundary), F.col(stratum) == F.col("_bs"))
-    whole = joined.filter(F.col("_b") < F.col("_bb"))
-    edge = joined.filter(F.col("_b") == F.col("_bb"))
+    # One boundary row per stratum; adaptive execution measures it after its
+    # stage runs and broadcasts it only if it is small, else shuffles.
+    joined = scored.join(boundary, F.col(stratum) == F.col("_bs")).filter(F.col("_b") <= F.col("_bb"))
+    # Windows per (stratum, bucket): a dominant stratum is spread over up to
+    # 65,536 small windows, so no task holds a whole stratum.
     in_bucket = Window.partitionBy(stratum, "_b").orderBy("_h", key_col)
-    edge = edge.withColumn("_r", F.row_number().over(in_bucket)).filter(
-        F.col("_r") <= F.col("_need")
-    ).drop("_r")
-    return whole.unionByName(edge).drop("_h", "_b", "_bs", "_bb", "_need")
+    ranked = joined.withColumn("_r", F.row_number().over(in_bucket))
+    keep = (F.col("_b") < F.col("_bb")) | (F.col("_r") <= F.col("_need"))
+    return ranked.filter(keep).drop("_h", "_b", "_bs", "_bb", "_need", "_r")
 
 
 def stratified_sample_of(
@@ -92,8 +93,20 @@ def stratified_sample_of(
 
 
 def stratified_sample(flows: DataFrame, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
-    """An exact per-label sample of clean flows: columns flow_key, label."""
-    return stratified_sample_of(clean(flows).select(KEY, "label"), "label", fraction, seed)
+    """An exact per-label sample of clean flows: columns flow_key, label.
+
+    The narrow (key, label) table of clean flows is read twice (counts,
+    then selection), so it is materialised once in the checkpoint folder
+    instead of re-reading and re-cleaning the wide flow table.
+    """
+    base = materialize(clean(flows).select(KEY, "label"))
+    return stratified_sample_of(base, "label", fraction, seed)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def split_quotas(counts: DataFrame, test_share: float, by: str = "risk_tier") -> DataFrame:
@@ -142,7 +155,7 @@ def stratified_split(
 ) -> DataFrame:
     """Sampled clean flows with their tier and 'train' or 'test'."""
     sample = stratified_sample(flows, fraction, seed)
-    tiered = with_risk_tier(sample, label_tiers).select(KEY, "risk_tier")
+    tiered = materialize(with_risk_tier(sample, label_tiers).select(KEY, "risk_tier"))
     return stratified_split_of(tiered, "risk_tier", test_share, seed)
 
 

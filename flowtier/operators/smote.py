@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from flowtier.operators.identity import with_ordinal
 from flowtier.schema import SEED
-from flowtier.session import ship_package, small
+from flowtier.session import ship_package
 
 _CAND = T.StructType([
     T.StructField("_g", T.StringType()),
@@ -103,7 +103,7 @@ def exact_neighbors(
     sizes = base.groupBy("_g").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)), F.lit(1)).alias("_nb")
     )
-    blocked = base.join(small(sizes), "_g").withColumn(
+    blocked = base.join(sizes, "_g").withColumn(
         "_b", F.pmod(F.xxhash64(F.lit(SEED), F.col("_k")), F.col("_nb"))
     )
     blocks = blocked.groupBy("_g", "_b").agg(
@@ -204,7 +204,7 @@ def oversample(
     )
     first = ranked.groupBy("_grp").agg(F.min("_o").alias("_o0"))
     need = counts.withColumn("_m", F.lit(target) - F.col("_n"))
-    ranked = ranked.join(small(first), "_grp").join(small(need), "_grp").withColumn(
+    ranked = ranked.join(first, "_grp").join(need, "_grp").withColumn(
         "_rank", F.col("_o") - F.col("_o0")
     )
     copies = (F.floor(F.col("_m") / F.col("_n")) + (F.col("_rank") < F.col("_m") % F.col("_n")).cast("long"))

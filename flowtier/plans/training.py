@@ -17,7 +17,7 @@ from flowtier.operators.clean import KEY
 from flowtier.operators.evaluation import confusion_counts, overall_metrics, tier_stats
 from flowtier.operators.features import labelled_feature_matrix
 from flowtier.operators.policy import with_risk_tier
-from flowtier.operators.sampling import stratified_sample_of, stratified_split_of
+from flowtier.operators.sampling import materialize, stratified_sample_of, stratified_split_of
 from flowtier.operators.scaling import (
     _constants, network_scale_column, network_scaler_fit, robust_scale_column, robust_scaler_fit,
 )
@@ -37,8 +37,9 @@ def prepare(flows: DataFrame, label_tiers: DataFrame, fraction: float = 0.2,
             test_share: float = 0.2, seed: int = SEED) -> Split:
     lf = labelled_feature_matrix(flows)
     tiered = with_risk_tier(lf, label_tiers).select(KEY, "label", "risk_tier", "features")
-    sample = stratified_sample_of(tiered.select(KEY, "label", "risk_tier"), "label", fraction, seed)
-    split = stratified_split_of(sample.select(KEY, "risk_tier"), "risk_tier", test_share, seed)
+    narrow = materialize(tiered.select(KEY, "label", "risk_tier"))
+    sample = materialize(stratified_sample_of(narrow, "label", fraction, seed).select(KEY, "risk_tier"))
+    split = stratified_split_of(sample, "risk_tier", test_share, seed)
     # The sampled rows feed the scaler fit, the scaling, oversampling and
     # every epoch, so they are written once to the shared checkpoint folder.
     ensure_checkpoint_dir(flows.sparkSession)

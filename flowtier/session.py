@@ -47,11 +47,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark a stored lookup table for broadcast when it has at most ``max_rows`` rows.
 
     Lookup tables (label tiers, response policy, model runs) are tiny, but
     their size is checked rather than assumed: a larger table is returned
-    unhinted and Spark joins it with a shuffle.
+    unhinted and Spark joins it with a shuffle.  Use it on stored tables
+    only; for a table derived inside a plan, adaptive execution measures
+    the materialised side at run time and makes the same choice.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
