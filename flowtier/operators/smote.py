@@ -42,6 +42,15 @@ _CAND = T.StructType([
 ])
 
 
+def _distances(qx: np.ndarray, rx: np.ndarray, chunk: int = 64) -> np.ndarray:
+    """Euclidean distances from differences (no cancellation), in row chunks."""
+    out = np.empty((qx.shape[0], rx.shape[0]))
+    for s in range(0, qx.shape[0], chunk):
+        diff = qx[s:s + chunk, None, :] - rx[None, :, :]
+        out[s:s + chunk] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    return out
+
+
 def _top_k_pairs(k: int):
     """Per block pair: each query row's k nearest reference rows (not itself)."""
 
@@ -53,10 +62,7 @@ def _top_k_pairs(k: int):
                 rk = np.asarray(rk, dtype=np.int64)
                 qx = np.stack(qv).astype(np.float64)
                 rx = np.stack(rv).astype(np.float64)
-                d = (
-                    (qx * qx).sum(1)[:, None] + (rx * rx).sum(1)[None, :] - 2.0 * qx @ rx.T
-                )
-                d = np.sqrt(np.maximum(d, 0.0))
+                d = _distances(qx, rx)
                 d[qk[:, None] == rk[None, :]] = np.inf
                 kk = min(k, rx.shape[0])
                 # Order by (distance, reference key) so ties resolve the same way everywhere.
