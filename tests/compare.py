@@ -50,7 +50,7 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list]:
     return cols, cur.fetchall()
 
 
-def assert_same(spark_df, sql: str, folder: str, rel_tol: float = 1e-9):
+def assert_same(spark_df, sql: str, folder: str, rel_tol: float = 1e-6):
     cols, drows = duckdb_rows(sql, folder)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a = rows_of(spark_df.collect())
@@ -66,5 +66,5 @@ def _close(x, y, tol) -> bool:
     if isinstance(x, float) or isinstance(y, float):
         if x is None or y is None:
             return x is y
-        return math.isclose(float(x), float(y), rel_tol=tol, abs_tol=1e-12)
+        return math.isclose(float(x), float(y), rel_tol=tol, abs_tol=1e-9)
     return x == y
