@@ -26,26 +26,31 @@ def all_measurements_finite(columns=MEASUREMENTS) -> Column:
     return reduce(lambda a, b: a & b, preds)
 
 
-def distinct_flows(flows: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per flow key.
-
-    Copies of a key are identical in every column, so removing duplicate
-    rows leaves one row per key.  ``distinct`` plans a hash aggregate with a
-    map-side partial step (a key repeated inside one input split collapses
-    before the shuffle), where a per-key ``first`` would force a sort-based
-    aggregate.  Callers project the columns they need before calling it.
+def distinct_flows(flows: DataFrame, *columns) -> DataFrame:
+    """One row per flow key, with the key and ``columns`` (names or expressions).
+
+    Copies of a key are identical in every column, so after projecting to
+    the key and the needed columns, removing duplicate rows leaves one row
+    per key.  Projecting first keeps the shuffle as narrow as the result;
+    ``distinct`` plans a hash aggregate with a map-side partial step (a key
+    repeated inside one input split collapses before the shuffle), where a
+    per-key ``first`` would force a sort-based aggregate.  With no columns
+    the frame is de-duplicated as it is.
     """
-    return flows.distinct()
+    if not columns:
+        return flows.distinct()
+    return flows.select(F.col(KEY), *columns).distinct()
 
 
-def clean(flows: DataFrame, key: str = KEY) -> DataFrame:
-    """Clean flows, one row per key.
+def clean(flows: DataFrame, *columns) -> DataFrame:
+    """Clean flows, one row per key, with the key and ``columns``.
 
-    The filter runs before the de-duplication so that corrupt rows never
-    reach the shuffle.  Since copies are identical, filtering first gives the
-    same keys as de-duplicating first.
+    ``columns`` are names or expressions over the flow row; they are
+    evaluated before the de-duplication, so only they are shuffled.  The
+    filter runs first so that corrupt rows never reach the shuffle; since
+    copies are identical, filtering first gives the same keys.
     """
-    return distinct_flows(flows.filter(all_measurements_finite()), key)
+    return distinct_flows(flows.filter(all_measurements_finite()), *columns)
 
 
 def measurement_array(nullify: bool = False) -> Column:
@@ -59,11 +64,8 @@ def nullify_non_finite(flows: DataFrame) -> DataFrame:
 
     Columns: flow_key, measurements (77 doubles), destination_port, label.
     """
-    return distinct_flows(flows).select(
-        KEY,
-        measurement_array(nullify=True).alias("measurements"),
-        PORT,
-        "label",
+    return distinct_flows(
+        flows, measurement_array(nullify=True).alias("measurements"), PORT, "label"
     )
 
 
@@ -73,9 +75,8 @@ def clean_flows(flows: DataFrame) -> DataFrame:
     Columns: flow_key, capture_file, line_no, measurements, destination_port,
     label.  A null label does not make a row corrupt.
     """
-    return clean(flows).select(
-        KEY, "capture_file", "line_no", measurement_array().alias("measurements"),
-        PORT, "label",
+    return clean(
+        flows, "capture_file", "line_no", measurement_array().alias("measurements"), PORT, "label"
     )
 
 

@@ -56,7 +56,7 @@ def evaluated_rows(
     columns before the shuffle); the predicted tier is the position of the
     largest score, the first on ties — softmax keeps that position.
     """
-    labels = distinct_flows(flows.select(KEY, "label"))
+    labels = distinct_flows(flows, "label")
     ev = distinct_predictions(predictions).join(labels, KEY, "left")
     ev = with_risk_tier(ev, label_tiers).withColumnRenamed("risk_tier", "actual")
     return ev.withColumn("predicted", argmax_first("scores"))

@@ -66,20 +66,17 @@ def feature_vector(columns) -> Column:
 
 def derive_features(flows: DataFrame) -> DataFrame:
     """Per clean flow: the six ratio features."""
-    cf = clean(flows)
-    return cf.select(KEY, *[e.alias(n) for n, e in ratio_columns(cf.columns).items()])
+    return clean(flows, *[e.alias(n) for n, e in ratio_columns(flows.columns).items()])
 
 
 def feature_matrix(flows: DataFrame) -> DataFrame:
     """Per clean flow: the 84 model features as one ordered vector."""
-    cf = clean(flows)
-    return cf.select(KEY, feature_vector(cf.columns).alias("features"))
+    return clean(flows, feature_vector(flows.columns).alias("features"))
 
 
 def labelled_feature_matrix(flows: DataFrame) -> DataFrame:
     """Per clean flow: key, label, port and the feature vector."""
-    cf = clean(flows)
-    return cf.select(KEY, "label", "destination_port", feature_vector(cf.columns).alias("features"))
+    return clean(flows, "label", "destination_port", feature_vector(flows.columns).alias("features"))
 
 
 __all__ = [

@@ -19,7 +19,7 @@ def port_hash(port_col: str = PORT, length: int = 16):
 
 def pseudonymize_ports(flows: DataFrame) -> DataFrame:
     """Per distinct flow: destination port and its 16-digit SHA-256 digest."""
-    return distinct_flows(flows.select(KEY, PORT)).select(
+    return distinct_flows(flows, PORT).select(
         KEY, PORT, port_hash().alias("destination_port_hash")
     )
 
@@ -82,6 +82,6 @@ def assign_flow_ids(flows: DataFrame, seed: int = SEED) -> DataFrame:
     only for malformed input).  IDs are assigned before cleaning, so a
     flow keeps its ID whatever later steps drop.
     """
-    base = distinct_flows(flows.select(KEY, "capture_file", "line_no"))
+    base = distinct_flows(flows, "capture_file", "line_no")
     with_ord = with_ordinal(base, ["capture_file", "line_no", KEY])
     return with_ord.select(KEY, "ordinal", flow_id("ordinal", seed).alias("flow_id"))

@@ -55,7 +55,7 @@ def with_policy(df: DataFrame, policy: DataFrame, tier_col: str = "risk_tier") -
 
 def map_risk_tiers(flows: DataFrame, label_tiers: DataFrame) -> DataFrame:
     """Per distinct flow: label, risk_tier and whether the label was listed."""
-    base = distinct_flows(flows.select(KEY, "label"))
+    base = distinct_flows(flows, "label")
     return with_risk_tier(base, label_tiers, flag_col="label_mapped").select(
         KEY, "label", "risk_tier", "label_mapped"
     )
@@ -65,7 +65,7 @@ def apply_response_policy(
     flows: DataFrame, label_tiers: DataFrame, policy: DataFrame
 ) -> DataFrame:
     """Per distinct flow: its labelled tier and that tier's response."""
-    base = with_risk_tier(distinct_flows(flows.select(KEY, "label")), label_tiers)
+    base = with_risk_tier(distinct_flows(flows, "label"), label_tiers)
     return with_policy(base, policy).select(
         KEY, "risk_tier", "risk_label", "action", "description"
     )
@@ -73,7 +73,7 @@ def apply_response_policy(
 
 def clean_tier_counts(flows: DataFrame, label_tiers: DataFrame) -> DataFrame:
     """Clean flows per labelled tier (tiers without flows are absent)."""
-    tiered = with_risk_tier(clean(flows).select(KEY, "label"), label_tiers)
+    tiered = with_risk_tier(clean(flows, "label"), label_tiers)
     return tiered.groupBy("risk_tier").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
@@ -109,7 +109,7 @@ def unmapped_label_audit(flows: DataFrame, label_tiers: DataFrame) -> DataFrame:
     white space and ignoring case, with that label's tier.  Labels are
     counted first, so the lookup touches one row per label, not per flow.
     """
-    per_label = distinct_flows(flows.select(KEY, "label")).groupBy("label").agg(
+    per_label = distinct_flows(flows, "label").groupBy("label").agg(
         F.count(F.lit(1)).cast("long").alias("n")
     )
     listed = small(label_tiers.select(F.col("label").alias("_listed")))
@@ -137,7 +137,7 @@ def port_tier_profile(flows: DataFrame, label_tiers: DataFrame) -> DataFrame:
     Two ports cannot share a digest in practice, but the digest level is
     re-aggregated anyway so the result is keyed by digest as promised.
     """
-    tiered = with_risk_tier(clean(flows).select(KEY, PORT, "label"), label_tiers)
+    tiered = with_risk_tier(clean(flows, PORT, "label"), label_tiers)
     tier_cols = [
         F.sum((F.col("risk_tier") == t).cast("long")).alias(f"n_tier{t}")
         for t in range(N_TIERS)

@@ -99,7 +99,7 @@ def stratified_sample(flows: DataFrame, fraction: float = 0.2, seed: int = SEED)
     then selection), so it is materialised once in the checkpoint folder
     instead of re-reading and re-cleaning the wide flow table.
     """
-    base = materialize(clean(flows).select(KEY, "label"))
+    base = materialize(clean(flows, "label"))
     return stratified_sample_of(base, "label", fraction, seed)
 
 
