@@ -86,26 +86,49 @@ def _matrix(col) -> np.ndarray:
     return np.stack(col.to_numpy()).astype(np.float64)
 
 
+CHUNK = 8192  # doubles per averaged chunk of the flattened training state
+
 _SHARD_OUT = T.StructType([
-    T.StructField("n", T.LongType()), T.StructField("state", T.BinaryType()),
+    T.StructField("chunk", T.IntegerType()), T.StructField("n", T.LongType()),
+    T.StructField("values", T.ArrayType(T.DoubleType())), T.StructField("t", T.LongType()),
     T.StructField("loss", T.DoubleType()), T.StructField("wsum", T.DoubleType()),
     T.StructField("correct", T.LongType()),
 ])
-_SUMS = T.StructType([
+_AVG_OUT = T.StructType([
+    T.StructField("chunk", T.IntegerType()), T.StructField("n", T.LongType()),
+    T.StructField("values", T.ArrayType(T.DoubleType())), T.StructField("t", T.LongType()),
     T.StructField("loss", T.DoubleType()), T.StructField("wsum", T.DoubleType()),
-    T.StructField("correct", T.LongType()), T.StructField("n", T.LongType()),
+    T.StructField("correct", T.LongType()),
 ])
 
 
-def _average(states: list[tuple[int, dict]]) -> dict:
-    total = sum(n for n, _ in states)
-    out = {"t": max(int(s["t"]) for _, s in states)}
+def _layout(state: dict) -> list[tuple[str, str, tuple]]:
+    """Fixed order of the arrays in the flattened state."""
+    out = []
     for part in ("p", "m", "v"):
-        keys = states[0][1][part].keys()
-        out[part] = {k: sum(n * s[part][k] for n, s in states) / total for k in keys}
+        for k in sorted(state[part]):
+            out.append((part, k, np.asarray(state[part][k]).shape))
     return out
 
 
+def _flatten(state: dict, layout) -> np.ndarray:
+    return np.concatenate([np.asarray(state[part][k], dtype=np.float64).ravel() for part, k, _ in layout])
+
+
+def _unflatten(flat: np.ndarray, layout, t: int) -> dict:
+    out = {"p": {}, "m": {}, "v": {}, "t": t}
+    i = 0
+    for part, k, shape in layout:
+        size = int(np.prod(shape)) if shape else 1
+        out[part][k] = flat[i:i + size].reshape(shape)
+        i += size
+    return out
+_SUMS = T.StructType([
+    T.StructField("loss", T.DoubleType()), T.StructField("wsum", T.DoubleType()),
+    T.StructField("correct", T.LongType()), T.StructField("n", T.LongType()),
+])
+
+
 def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np.ndarray,
         cfg: NetConfig = NetConfig(), vec: str = "inputs", label: str = "risk_tier",
         key: str = "flow_key", start: dict | None = None, on_epoch=None) -> Network:
@@ -118,7 +141,7 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
     n_train = train.count()
     shards = max(1, math.ceil(n_train / cfg.shard_rows))
     rows = train.select(
-        F.col(vec).alias("x"), F.col(label).cast("int").alias("y"),
+        F.col(key).alias("k"), F.col(vec).alias("x"), F.col(label).cast("int").alias("y"),
         F.pmod(F.xxhash64(F.lit(cfg.seed), F.col(key)), F.lit(shards)).alias("_shard"),
     ).persist()
     vrows = val.select(F.col(vec).alias("x"), F.col(label).cast("int").alias("y")).persist()
@@ -133,6 +156,7 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
     else:
         state, ctl = start["state"], start["ctl"]
     sc = spark.sparkContext
+    layout = _layout(state)
     try:
         while ctl["epoch"] < cfg.epochs and ctl["since"] < cfg.patience:
             epoch = ctl["epoch"] + 1
@@ -140,11 +164,17 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
             lr, bs, wd = ctl["lr"], cfg.batch_size, cfg.weight_decay
             seed = cfg.seed * 1000 + epoch
 
-            run_shard = _shard_fn(bstate, cw, bs, lr, wd, seed)
-            outs = rows.groupBy("_shard").applyInPandas(run_shard, _SHARD_OUT).collect()
-            state = _average([(r["n"], _unpack(r["state"])) for r in outs])
-            train_loss = sum(r["loss"] for r in outs) / max(sum(r["wsum"] for r in outs), 1e-300)
-            train_acc = sum(r["correct"] for r in outs) / max(sum(r["n"] for r in outs), 1)
+            run_shard = _shard_fn(bstate, cw, bs, lr, wd, seed, layout)
+            # Shards return their state in chunks; Spark sums each chunk over
+            # shards, so only the averaged state (model-sized) reaches here.
+            parts = rows.groupBy("_shard").applyInPandas(run_shard, _SHARD_OUT)
+            outs = parts.groupBy("chunk").applyInPandas(_sum_chunks, _AVG_OUT).collect()
+            outs = sorted(outs, key=lambda r: r["chunk"])
+            total_n = outs[0]["n"]
+            flat = np.concatenate([np.asarray(r["values"]) for r in outs]) / total_n
+            state = _unflatten(flat, layout, int(outs[0]["t"]))
+            train_loss = outs[0]["loss"] / max(outs[0]["wsum"], 1e-300)
+            train_acc = outs[0]["correct"] / max(total_n, 1)
             bstate.unpersist()
             val_loss, val_acc = _validate(sc, vrows, state["p"], cw)
             ctl["history"].append((epoch, train_loss, val_loss, train_acc, val_acc))
@@ -171,20 +201,39 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
                    best_epoch=ctl["best_epoch"], best_val_loss=ctl["best"])
 
 
-def _shard_fn(bstate, cw, bs, lr, wd, seed):
-    """The per-shard epoch function (a closure: grouped-map UDFs take one argument)."""
+def _shard_fn(bstate, cw, bs, lr, wd, seed, layout):
+    """The per-shard epoch function (a closure: grouped-map UDFs take one argument).
+
+    It returns the shard's new state multiplied by its row count, cut into
+    chunks of CHUNK doubles, so the average is a per-chunk sum.
+    """
 
     def run_shard(pdf: pd.DataFrame) -> pd.DataFrame:
         st = _unpack(bstate.value)
+        # Key order first, so the seeded shuffle does not depend on partitioning.
+        pdf = pdf.sort_values("k", kind="stable").reset_index(drop=True)
         shard = int(pdf["_shard"].iloc[0])
         new, loss, wsum, correct = nc.train_shard(
             st, _matrix(pdf["x"]), pdf["y"].to_numpy(), cw, bs, lr, wd, seed + shard)
-        return pd.DataFrame([(len(pdf), _pack(new), loss, wsum, correct)],
-                            columns=["n", "state", "loss", "wsum", "correct"])
+        n = len(pdf)
+        flat = _flatten(new, layout) * n
+        rows = []
+        for c, s in enumerate(range(0, len(flat), CHUNK)):
+            rows.append((c, n, flat[s:s + CHUNK], int(new["t"]), loss, wsum, correct))
+        return pd.DataFrame(rows, columns=["chunk", "n", "values", "t", "loss", "wsum", "correct"])
 
     return run_shard
 
 
+def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sum one chunk over all shards (row-weighted states, counts, loss sums)."""
+    total = np.sum(np.stack(pdf["values"].to_numpy()), axis=0)
+    return pd.DataFrame([(
+        int(pdf["chunk"].iloc[0]), int(pdf["n"].sum()), total, int(pdf["t"].max()),
+        float(pdf["loss"].sum()), float(pdf["wsum"].sum()), int(pdf["correct"].sum()),
+    )], columns=["chunk", "n", "values", "t", "loss", "wsum", "correct"])
+
+
 def _validate(sc, vrows: DataFrame, params: dict, cw: np.ndarray) -> tuple[float, float]:
     bp = sc.broadcast(_pack({"p": params}))
 
