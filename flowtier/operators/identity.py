@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from flowtier.functions.scalar import sha256_prefix
 from flowtier.operators.clean import KEY, distinct_flows
 from flowtier.schema import PORT, SEED
-from flowtier.session import ensure_checkpoint_dir
+from flowtier.session import materialize
 
 
 def port_hash(port_col: str = PORT, length: int = 16):
@@ -36,19 +36,18 @@ def with_ordinal(
     hence broadcast), so no task ever holds more than its own range, however
     skewed a file or key is.
 
-    The range bounds come from a sample, so the partitioned rows are
-    checkpointed to the shared checkpoint folder once: the offsets and the
-    rows then read the same partitions, and a lost executor cannot change
-    them.  Callers pass only the columns they need.
+    The range bounds come from a sample, so the partitioned rows, with their
+    partition id and local index, are written once to the shared folder:
+    the offsets and the rows then read the same assignment, and a lost
+    executor cannot change it.  Callers pass only the columns they need.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ordinal",
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from flowtier.operators.clean import KEY, clean
 from flowtier.operators.policy import with_risk_tier
 from flowtier.schema import SEED
-from flowtier.session import ensure_checkpoint_dir
+from flowtier.session import materialize as write_and_read
 
 BUCKET_HEX = 4
 
@@ -104,9 +104,8 @@ def stratified_sample(flows: DataFrame, fraction: float = 0.2, seed: int = SEED)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared folder once and read it back."""
+    return write_and_read(df, "sample")
 
 
 def split_quotas(counts: DataFrame, test_share: float, by: str = "risk_tier") -> DataFrame:

@@ -22,7 +22,6 @@ from flowtier.operators.scaling import (
     _constants, network_scale_column, network_scaler_fit, robust_scale_column, robust_scaler_fit,
 )
 from flowtier.schema import SEED
-from flowtier.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -42,8 +41,7 @@ def prepare(flows: DataFrame, label_tiers: DataFrame, fraction: float = 0.2,
     split = stratified_split_of(sample, "risk_tier", test_share, seed)
     # The sampled rows feed the scaler fit, the scaling, oversampling and
     # every epoch, so they are written once to the shared checkpoint folder.
-    ensure_checkpoint_dir(flows.sparkSession)
-    rows = split.select(KEY, "split").join(tiered, KEY).checkpoint(eager=True)
+    rows = materialize(split.select(KEY, "split").join(tiered, KEY))
     return Split(rows=rows, clean=tiered)
 
 

@@ -36,6 +36,19 @@ def shared_dir(spark: SparkSession) -> str:
     return conf.rstrip("/")
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table in the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only
+    once (a checkpoint of an uncached plan computes it twice), and later
+    reads can prune columns.  Executors lost after the write cannot lose it.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``checkpoint()`` has a shared folder; return that folder."""
     return shared_dir(spark)
