@@ -174,3 +174,42 @@ def history_curves(history: DataFrame, runs: DataFrame) -> DataFrame:
     from flowtier.operators.history import training_curves as curves
 
     return curves(history, runs)
+
+
+def report_files_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each run's importance, summary and history to files, read them back.
+
+    Returns per run the counts read back; raises if any read-back row differs
+    from the written one.
+    """
+    from flowtier.session import new_output_dir
+    from flowtier.sources.reports import read_run_reports, write_run_reports
+
+    t = Tables(spark, folder)
+    imp = t.feature_scores.select("run_id", "feature", "importance").distinct()
+    summary = ev.run_summary(t.model_runs, _cm(t), t.epoch_history)
+    hist = t.epoch_history.distinct()
+    out = new_output_dir(spark, "report_files")
+    write_run_reports(imp, summary, hist, out)
+    imp2, summary2, hist2 = read_run_reports(spark, out)
+    for a, b in ((imp, imp2), (hist, hist2)):
+        cols = a.columns
+        b = b.select(*cols)
+        if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
+            raise ValueError("a report read back differs from what was written")
+    scols = [c for c in summary.columns if c != "confusion"]
+    if summary.select(*scols).exceptAll(summary2.select(*scols)).limit(1).count():
+        raise ValueError("the run summary read back differs from what was written")
+    n_imp = imp2.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("n_importance"))
+    n_hist = hist2.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("n_history"))
+    found = summary2.select("run_id").distinct().withColumn("summary_found", F.lit(True))
+    return (
+        t.model_runs.select("run_id")
+        .join(n_imp, "run_id", "left").join(n_hist, "run_id", "left").join(found, "run_id", "left")
+        .select(
+            "run_id",
+            F.coalesce("n_importance", F.lit(0)).cast("long").alias("n_importance"),
+            F.coalesce("n_history", F.lit(0)).cast("long").alias("n_history"),
+            F.coalesce("summary_found", F.lit(False)).alias("summary_found"),
+        )
+    )

@@ -72,3 +72,31 @@ def read_action_log(spark: SparkSession, path: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], ACTION_LOG_SCHEMA)
     return spark.read.schema(ACTION_LOG_SCHEMA).parquet(path)
+
+
+SUMMARY_SCHEMA = (
+    "model_kind string, trained_at timestamp, accuracy double, f1_weighted double, "
+    "confusion array<array<bigint>>, n_test bigint, n_features int, n_epochs_trained int, "
+    "best_val_loss double, run_id string"
+)
+
+
+def write_run_reports(importance: DataFrame, summary: DataFrame, history: DataFrame, path: str) -> None:
+    """Write importance (CSV with header), summary (JSON) and history (JSON) per run.
+
+    Each report is one write partitioned by run, so every run gets its own
+    folder and a run without history simply has no history folder.
+    """
+    importance.select("feature", "importance", "run_id").write.mode("overwrite").partitionBy(
+        "run_id").option("header", True).csv(f"{path}/importance")
+    summary.write.mode("overwrite").partitionBy("run_id").json(f"{path}/metrics")
+    history.write.mode("overwrite").partitionBy("run_id").json(f"{path}/history")
+
+
+def read_run_reports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read the three reports back with fixed schemas (history may be absent)."""
+    imp = spark.read.schema(f"{IMPORTANCE_SCHEMA}, run_id string").option("header", True).csv(
+        f"{path}/importance")
+    summ = spark.read.schema(SUMMARY_SCHEMA).json(f"{path}/metrics")
+    hist = read_history(spark, f"{path}/history")
+    return imp, summ, hist
