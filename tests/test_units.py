@@ -229,3 +229,23 @@ def test_exact_quantiles_with_refinement(spark):
         s = vals[np.arange(len(vals)) % 2 == g]
         for p in (0.25, 0.5, 0.75):
             assert abs(q[(g, p)] - np.quantile(s, p)) < 1e-12
+
+
+def test_read_capture_folder(spark, tmp_path):
+    # Made-up sensor exports: reordered headers, a bad byte in a label, a notes file.
+    (tmp_path / "b.csv").write_bytes(b"Label,Flow Duration\nWeb Attack \x96 XSS,5\nBENIGN,6\n")
+    (tmp_path / "a.csv").write_bytes(
+        b"Flow Duration,Label\n" + b"".join(b"%d,BENIGN\n" % i for i in range(300)))
+    (tmp_path / "notes.txt").write_bytes(b"not,data\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        lines = capture.read_capture_folder(spark, str(tmp_path))
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in lines.collect()}
+        rows = {(r["file_name"], r["line_no"]): r for r in capture.read_flows(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 304 and all(f.endswith(".csv") for f, _ in got)
+    assert [got[("a.csv", i)] for i in (1, 2, 301)] == ["Flow Duration,Label", "0,BENIGN", "299,BENIGN"]
+    assert rows[("a.csv", 150)]["measurements"][0] == 148.0
+    assert rows[("b.csv", 2)]["measurements"][0] == 5.0
+    assert rows[("b.csv", 2)]["label"] == "Web Attack � XSS"
