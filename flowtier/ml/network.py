@@ -168,7 +168,9 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
             # Shards return their state in chunks; Spark sums each chunk over
             # shards, so only the averaged state (model-sized) reaches here.
             parts = rows.groupBy("_shard").applyInPandas(run_shard, _SHARD_OUT)
-            outs = parts.groupBy("chunk").applyInPandas(_sum_chunks, _AVG_OUT).collect()
+            if shards > 1:
+                parts = parts.groupBy("chunk").applyInPandas(_sum_chunks, _AVG_OUT)
+            outs = parts.collect()  # one row per chunk: the model size, whatever the shard count
             outs = sorted(outs, key=lambda r: r["chunk"])
             total_n = outs[0]["n"]
             flat = np.concatenate([np.asarray(r["values"]) for r in outs]) / total_n

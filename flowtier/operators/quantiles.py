@@ -39,13 +39,13 @@ def exact_quantiles(
     """{(group, p): quantile} with linear interpolation at p·(n−1)."""
     spark = values.sparkSession
     v = values.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
-    sizes = {r["_g"]: r["_n"] for r in v.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).collect()}
     eps = 2.0 / accuracy
     ext = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-eps, eps)})
-    approx = {
-        r["_g"]: dict(zip(ext, r["_q"]))
-        for r in v.groupBy("_g").agg(F.percentile_approx("_v", ext, accuracy).alias("_q")).collect()
-    }
+    first = v.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", ext, accuracy).alias("_q")
+    ).collect()  # one row per group
+    sizes = {r["_g"]: r["_n"] for r in first}
+    approx = {r["_g"]: dict(zip(ext, r["_q"])) for r in first}
     # Targets: one per (group, p) with its two order statistics (0-based ranks).
     targets = []
     for g, n in sizes.items():
