@@ -100,3 +100,31 @@ def ingest_audit(flows: DataFrame) -> DataFrame:
             F.sum(F.coalesce(F.col("is_clean"), F.lit(0))).cast("long").alias("clean_rows"),
         )
     )
+
+
+def ingest_lateness_profile(flows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per observation day: distinct flows and how late they landed.
+
+    Lateness is ``ingested_at − observed_at`` in seconds.  The median and
+    99th percentile come from a mergeable sketch (rank error ≤ n/accuracy),
+    and the counts of flows landing more than an hour and more than a day
+    late tell how long a streaming watermark must wait to keep late rows.
+    """
+    d = distinct_flows(flows, "observed_at", "ingested_at")
+    late = F.col("ingested_at").cast("double") - F.col("observed_at").cast("double")
+    return (
+        d.withColumn("_late", late)
+        .groupBy(F.to_date("observed_at").alias("observed_day"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n"),
+            F.percentile_approx("_late", [0.5, 0.99], accuracy).alias("_q"),
+            F.max("_late").alias("max_late_s"),
+            F.sum((F.col("_late") > 3600).cast("long")).alias("late_over_hour"),
+            F.sum((F.col("_late") > 86400).cast("long")).alias("late_over_day"),
+        )
+        .select(
+            "observed_day", "n", F.col("_q")[0].alias("p50_late_s"), F.col("_q")[1].alias("p99_late_s"),
+            "max_late_s", "late_over_hour", "late_over_day",
+        )
+        .orderBy("observed_day")
+    )

@@ -182,3 +182,7 @@ def flow_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/store_2").select(
         "capture_file", "line_no", "destination_port", "label", "origin"
     )
+
+
+def ingest_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return cl.ingest_lateness_profile(Tables(spark, folder).flows)

@@ -249,3 +249,20 @@ def test_read_capture_folder(spark, tmp_path):
     assert rows[("a.csv", 150)]["measurements"][0] == 148.0
     assert rows[("b.csv", 2)]["measurements"][0] == 5.0
     assert rows[("b.csv", 2)]["label"] == "Web Attack � XSS"
+
+
+def test_ingest_lateness_profile(spark):
+    import datetime as dt
+
+    from flowtier.operators.clean import ingest_lateness_profile
+
+    base = dt.datetime(2026, 6, 1, 12, 0, 0)
+    rows = [(1, base, base + dt.timedelta(seconds=30)),
+            (1, base, base + dt.timedelta(seconds=30)),  # a re-delivered copy
+            (2, base, base + dt.timedelta(hours=2)),
+            (3, base, base + dt.timedelta(days=2)),
+            (4, base + dt.timedelta(days=1), base + dt.timedelta(days=1, seconds=5))]
+    df = spark.createDataFrame(rows, "flow_key long, observed_at timestamp, ingested_at timestamp")
+    got = ingest_lateness_profile(df).collect()
+    assert [(r["n"], r["late_over_hour"], r["late_over_day"]) for r in got] == [(3, 2, 1), (1, 0, 0)]
+    assert got[0]["max_late_s"] == 2 * 86400.0 and got[0]["p50_late_s"] == 7200.0
