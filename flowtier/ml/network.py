@@ -145,7 +145,10 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
         F.pmod(F.xxhash64(F.lit(cfg.seed), F.col(key)), F.lit(shards)).alias("_shard"),
     ).persist()
     vrows = val.select(F.col(vec).alias("x"), F.col(label).cast("int").alias("y")).persist()
-    dim = len(rows.first()["x"])
+    first = rows.first()
+    if first is None:
+        raise ValueError("no training rows")
+    dim = len(first["x"])
     cw = np.asarray(class_weights, dtype=np.float64)
     if start is None:
         p = nc.init_params(dim, cfg.seed)

@@ -171,14 +171,19 @@ def oversample(
     m and n originals, each original seeds ⌊m/n⌋ rows and the first m mod n
     (in seeded hash order) one more.
     """
-    orig = df.select(F.col(key).alias("_k"), F.col(group).alias("_grp"), F.col(vec).alias("_v"))
-    counts = orig.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n"))
+    everything = df.select(F.col(key).alias("_k"), F.col(group).alias("_grp"), F.col(vec).alias("_v"))
+    # Rows without a vector stay as originals but cannot seed or be a neighbour.
+    orig = everything.filter(F.col("_v").isNotNull())
+    counts = everything.groupBy("_grp").agg(
+        F.count(F.lit(1)).alias("_all"), F.count("_v").alias("_n")
+    )
     crow = counts.collect()  # one row per group: a bounded table
-    if not crow:
-        return df.select(key, group, vec, F.lit(False).alias("synthetic"))
-    target = max(r["_n"] for r in crow)
-    needy = [r["_grp"] for r in crow if r["_n"] < target]
-    minority = orig.filter(F.col("_grp").isin(needy)) if needy else orig.limit(0)
+    originals = df.select(key, group, vec, F.lit(False).alias("synthetic"))
+    target = max((r["_all"] for r in crow), default=0)
+    needy = [r["_grp"] for r in crow if r["_all"] < target and r["_n"] > 0]
+    if not needy:
+        return originals
+    minority = orig.filter(F.col("_grp").isin(needy))
 
     sizes = {r["_grp"]: r["_n"] for r in crow}
     if method == "approx":
@@ -209,7 +214,7 @@ def oversample(
         ["_grp", "_h", "_k"], name="_o",
     )
     first = ranked.groupBy("_grp").agg(F.min("_o").alias("_o0"))
-    need = counts.withColumn("_m", F.lit(target) - F.col("_n"))
+    need = counts.withColumn("_m", F.lit(target) - F.col("_all")).select("_grp", "_n", "_m")
     ranked = ranked.join(first, "_grp").join(need, "_grp").withColumn(
         "_rank", F.col("_o") - F.col("_o0")
     )
@@ -238,7 +243,6 @@ def oversample(
         syn_vec.cast(vec_type).alias(vec),
         F.lit(True).alias("synthetic"),
     )
-    originals = df.select(key, group, vec, F.lit(False).alias("synthetic"))
     return originals.unionByName(synthetic)
 
 

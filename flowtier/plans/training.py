@@ -42,6 +42,8 @@ def prepare(flows: DataFrame, label_tiers: DataFrame, fraction: float = 0.2,
     # The sampled rows feed the scaler fit, the scaling, oversampling and
     # every epoch, so they are written once to the shared checkpoint folder.
     rows = materialize(split.select(KEY, "split").join(tiered, KEY))
+    if rows.filter(F.col("split") == "train").limit(1).count() == 0:
+        raise ValueError("no clean flows to train on: every flow has a missing or non-finite measurement")
     return Split(rows=rows, clean=tiered)
 
 

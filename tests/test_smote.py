@@ -86,3 +86,14 @@ def test_approx_neighbors_mostly_true_neighbors(spark):
             total += 1
             hits += x["_r"] in true10
     assert hits / total >= 0.9
+
+
+def test_rows_without_vectors_stay_but_never_seed(spark):
+    rows = [(i, 0, [float(i), 0.0]) for i in range(6)] + [(10, 1, [1.0, 1.0]), (11, 1, [2.0, 2.0]),
+                                                             (12, 1, None)]
+    df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    out = smote.oversample(df, "label", "vec_id", "embedding", k=3)
+    counts = dict(out.groupBy("label").count().collect())
+    assert counts == {0: 6, 1: 6}
+    syn = [r["embedding"] for r in out.filter(F.col("synthetic")).collect()]
+    assert len(syn) == 3 and all(v is not None and 1.0 <= v[0] <= 2.0 for v in syn)
