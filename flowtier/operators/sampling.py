@@ -17,6 +17,7 @@ ranking every stratum by the key and keeping the first ``quota`` rows.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,16 @@ def select_quota(
     return ranked.filter(keep).drop("_h", "_b", "_bs", "_bb", "_need", "_r")
 
 
+def _exact_fraction(x: float):
+    """The fraction as an exact decimal literal (0.2 is 1/5, not a binary double)."""
+    return F.lit(Decimal(repr(float(x))))
+
+
+def _exact_product(col: str, fraction: float):
+    """col · fraction in exact decimal arithmetic; a double product drifts at very large counts."""
+    return F.col(col).cast("decimal(38,0)") * _exact_fraction(fraction)
+
+
 def stratified_sample_of(
     df: DataFrame, by: str = "label", fraction: float = 0.2, seed: int = SEED,
     key_col: str = KEY,
@@ -88,7 +99,7 @@ def stratified_sample_of(
     """Exactly round-half-even(fraction · n) rows of each non-null stratum."""
     base = df.filter(F.col(by).isNotNull())
     sizes = base.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    quotas = sizes.select(by, F.bround(F.col("_n") * F.lit(fraction), 0).cast("long").alias("quota"))
+    quotas = sizes.select(by, F.bround(_exact_product("_n", fraction), 0).cast("long").alias("quota"))
     return select_quota(base, by, quotas, "sample", seed, key_col)
 
 
@@ -117,7 +128,7 @@ def split_quotas(counts: DataFrame, test_share: float, by: str = "risk_tier") ->
     """
     whole = Window.partitionBy(F.lit(0))
     total = F.sum("n").over(whole)
-    t = F.ceil(total.cast("double") * F.lit(test_share)).cast("long")
+    t = F.ceil(total.cast("decimal(38,0)") * _exact_fraction(test_share)).cast("long")
     c = counts.select(by, F.col("n").cast("long").alias("n")).withColumn("_T", t).withColumn(
         "_S", total
     )
@@ -159,5 +170,5 @@ def stratified_split(
 
 
 def expected_test_size(total: int, test_share: float) -> int:
-    """ceil(share · S) with the same floating-point product as the plan."""
-    return int(math.ceil(total * test_share))
+    """ceil(share · S) in exact decimal arithmetic, as the plan computes it."""
+    return int(math.ceil(Decimal(total) * Decimal(repr(float(test_share)))))

@@ -266,3 +266,18 @@ def test_ingest_lateness_profile(spark):
     got = ingest_lateness_profile(df).collect()
     assert [(r["n"], r["late_over_hour"], r["late_over_day"]) for r in got] == [(3, 2, 1), (1, 0, 0)]
     assert got[0]["max_late_s"] == 2 * 86400.0 and got[0]["p50_late_s"] == 7200.0
+
+
+def test_quota_arithmetic_is_exact(spark):
+    df = spark.createDataFrame([(i, i % 2) for i in range(35)], "flow_key long, risk_tier int")
+    out = sampling.stratified_split_of(df, "risk_tier", 0.2)
+    assert out.filter("split = 'test'").count() == 7
+    assert sampling.expected_test_size(35, 0.2) == 7
+    # 0.7 · 5 = 3.5 exactly, rounded half to even: 4.
+    five = spark.createDataFrame([(i, "a") for i in range(5)], "flow_key long, label string")
+    assert sampling.stratified_sample_of(five, "label", 0.7).count() == 4
+    # At very large counts a double product drifts past the integer; decimals do not.
+    big = 10**17 + 5
+    got = spark.createDataFrame([(big,)], "n long").select(
+        F.ceil(sampling._exact_product("n", 0.2)).cast("long")).first()[0]
+    assert got == big // 5 + 1 and math.ceil(big * 0.2) != got
