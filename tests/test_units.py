@@ -280,4 +280,4 @@ def test_quota_arithmetic_is_exact(spark):
     big = 10**17 + 5
     got = spark.createDataFrame([(big,)], "n long").select(
         F.ceil(sampling._exact_product("n", 0.2)).cast("long")).first()[0]
-    assert got == big // 5 + 1 and math.ceil(big * 0.2) != got
+    assert got == big // 5 and math.ceil(big * 0.2) != got
