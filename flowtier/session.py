@@ -101,3 +101,25 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("flowtier", os.path.relpath(full, root)))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def cluster_conf(executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings for running flowtier jobs over very large flow tables.
+
+    Shuffles start with several partitions per core and adaptive execution
+    coalesces them to about ``advisoryPartitionSizeInBytes``; skewed join
+    partitions (a capture file or port holding a large share of rows) are
+    split; scan splits stay at 256 MB so a task's input fits in memory.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(max(200, 4 * executor_cores * executors)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.session.timeZone": "UTC",
+    }
