@@ -140,10 +140,12 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
     ship_package(spark)
     n_train = train.count()
     shards = max(1, math.ceil(n_train / cfg.shard_rows))
+    # Partitioned by shard once and cached, so the per-epoch grouping by
+    # shard finds its distribution in place and needs no shuffle.
     rows = train.select(
         F.col(key).alias("k"), F.col(vec).alias("x"), F.col(label).cast("int").alias("y"),
         F.pmod(F.xxhash64(F.lit(cfg.seed), F.col(key)), F.lit(shards)).alias("_shard"),
-    ).persist()
+    ).repartition(shards, "_shard").persist()
     vrows = val.select(F.col(vec).alias("x"), F.col(label).cast("int").alias("y")).persist()
     first = rows.first()
     if first is None:
