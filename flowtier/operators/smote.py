@@ -9,7 +9,7 @@ on partitioning or on which executor runs a task.
 Neighbour search
 ----------------
 *Exact* search splits each tier into hash blocks of at most about
-``block_rows`` rows and pairs every query block with every reference block
+``block_rows`` rows and pairs every query block with every candidate block
 of its tier.  A task sees one block pair, computes its distances in numpy
 and emits only each query row's k best candidates, so rows emitted grow as
 n·k·(n / block_rows), never as n².  The largest tier needs no neighbours
@@ -52,7 +52,7 @@ def _distances(qx: np.ndarray, rx: np.ndarray, chunk: int = 64) -> np.ndarray:
 
 
 def _top_k_pairs(k: int):
-    """Per block pair: each query row's k nearest reference rows (not itself)."""
+    """Per block pair: each query row's k nearest candidate rows (not itself)."""
 
     def run(batches):
         for pdf in batches:
@@ -65,7 +65,7 @@ def _top_k_pairs(k: int):
                 d = _distances(qx, rx)
                 d[qk[:, None] == rk[None, :]] = np.inf
                 kk = min(k, rx.shape[0])
-                # Order by (distance, reference key) so ties resolve the same way everywhere.
+                # Order by (distance, candidate key) so ties resolve the same way everywhere.
                 order = np.lexsort((np.broadcast_to(rk, d.shape), d), axis=1)[:, :kk]
                 dist = np.take_along_axis(d, order, 1)
                 for i in range(qx.shape[0]):
@@ -78,7 +78,7 @@ def _top_k_pairs(k: int):
 
 
 def _search_blocks(blocks: DataFrame, k: int) -> DataFrame:
-    """Candidate (group, query, reference, distance) rows from block pairs."""
+    """Candidate (group, query, candidate, distance) rows from block pairs."""
     q = blocks.select(
         F.col("_g"), F.col("_b").alias("_qb"), F.col("_keys").alias("_qk"), F.col("_vecs").alias("_qv")
     )
