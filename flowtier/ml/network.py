@@ -146,7 +146,10 @@ def fit(spark: SparkSession, train: DataFrame, val: DataFrame, class_weights: np
         F.col(key).alias("k"), F.col(vec).alias("x"), F.col(label).cast("int").alias("y"),
         F.pmod(F.xxhash64(F.lit(cfg.seed), F.col(key)), F.lit(shards)).alias("_shard"),
     ).repartition(shards, "_shard").persist()
-    vrows = val.select(F.col(vec).alias("x"), F.col(label).cast("int").alias("y")).persist()
+    n_val = val.count()
+    # Validation tasks hold at most shard_rows rows each, and no more tasks than that needs.
+    vrows = val.select(F.col(vec).alias("x"), F.col(label).cast("int").alias("y")).repartition(
+        max(1, math.ceil(n_val / cfg.shard_rows))).persist()
     first = rows.first()
     if first is None:
         raise ValueError("no training rows")
