@@ -1,7 +1,8 @@
 """Run one named job: ``python -m flowtier <job> <data-folder> [--out <path>]``.
 
 With ``--out`` the result is written as parquet; otherwise the first rows
-are printed.  Works the same under ``spark-submit``.
+are printed.  Works the same under ``spark-submit``; the Spark web UI is
+left off.
 """
 
 from __future__ import annotations
@@ -34,7 +35,12 @@ def main(argv=None) -> None:
     p.add_argument("--out", help="write the result as parquet here")
     p.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"flowtier-{a.job}").getOrCreate()
+    # Batch runs need no web page; the UI stays off.
+    spark = (
+        SparkSession.builder.appName(f"flowtier-{a.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = known[a.job](spark, a.folder)
     if a.out:
         df.write.mode("overwrite").parquet(a.out)
