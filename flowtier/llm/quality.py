@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtier.llm.texts import WORD, documents
+from flowtier.session import materialize
 
 WINDOW = 8  # words
 SPACE = r"[\x20\x09-\x0D]+"
@@ -106,7 +107,8 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, min_do
 
 def apply_quality_rules(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` without rejected documents and without frequent lines."""
-    judged = judge(docs, **limits).filter("kept")
+    # Stored first, so that the verdict isn't worked out again inside a filter.
+    judged = materialize(judge(docs, **limits).select(*docs.columns, "hashes", "kept"), "quality").filter("kept")
     text = F.when(F.col("hashes").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"), lambda line: ~F.array_contains("hashes", _line_hash(line))), "\n"))
     return judged.withColumn("text", text).select(docs.columns)
