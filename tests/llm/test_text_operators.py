@@ -66,11 +66,11 @@ def test_pieces_fill_sequences_without_gaps(docs, nothing):
 
 
 def test_partitions_exchange_pieces(spark):
-    sizes = spark.range(3000).select(F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id"), F.lit(1000)) + 1).alias("length"))
+    sizes = spark.range(3000).select(F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id"), F.lit(60)) + 1).alias("length"))
     rows = packing.pack(sizes, 1024, items_per_task=300).toPandas()
     assert len(rows) == 3000 and rows.groupby("sequence_id").length.sum().max() <= 1024
     alone = packing.pack(sizes, 1024, items_per_task=300, rounds=0).select("sequence_id").distinct().count()
-    assert packing.fewest_sequences(rows.length.to_numpy(), 1024) <= rows.sequence_id.nunique() < alone
+    assert packing.fewest_sequences(rows.length.to_numpy(), 1024) == rows.sequence_id.nunique() < alone
 
 
 def test_bound_never_exceeds_the_best_packing():
