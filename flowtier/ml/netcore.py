@@ -158,8 +158,9 @@ def train_shard(state: dict, x: np.ndarray, y: np.ndarray, class_w: np.ndarray,
     loss_sum = w_sum = 0.0
     correct = 0
     for s in range(0, len(order), batch):
-        idx = order[s:s + batch]
-        if len(idx) < 2:  # batch norm needs two rows
+        # Batch norm needs two rows, so a single last row joins the batch before it.
+        idx = order[s:] if len(order) - (s + batch) == 1 else order[s:s + batch]
+        if len(idx) < 2:
             continue
         xb, yb = x[idx], y[idx]
         logits, cache = forward(p, xb, True, rng)

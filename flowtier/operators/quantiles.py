@@ -34,7 +34,6 @@ INF = float("inf")
 def exact_quantiles(
     values: DataFrame, group: str, value: str, probs: list[float],
     max_band_rows: int = 100_000, buckets: int = 1024, accuracy: int = 10_000,
-    max_passes: int = 12,
 ) -> dict:
     """{(group, p): quantile} with linear interpolation at p·(n−1)."""
     spark = values.sparkSession
@@ -55,10 +54,8 @@ def exact_quantiles(
             hi = approx[g][min(max(p + eps, 0.0), 1.0)]
             targets.append({"g": g, "p": p, "r0": math.floor(t), "r1": math.ceil(t), "t": t,
                             "lo": lo, "hi": hi, "below": None, "done": False})
-    for _ in range(max_passes):
-        open_t = [x for x in targets if not x["done"]]
-        if not open_t:
-            break
+    # Each pass narrows every open band, so all of them end.
+    while open_t := [x for x in targets if not x["done"]]:
         stats = _band_stats(spark, v, open_t)
         refine = []
         for i, x in enumerate(open_t):
@@ -71,7 +68,9 @@ def exact_quantiles(
                 x["hi"] = INF
                 continue
             x["below"] = below
-            if inband <= max_band_rows or s["bmin"] == s["bmax"]:
+            if s["bmin"] == s["bmax"]:
+                x["done"], x["value"] = True, s["bmin"]
+            elif inband <= max_band_rows:
                 x["done"] = True
             else:
                 x["lo"], x["hi"] = s["bmin"], s["bmax"]
@@ -105,8 +104,9 @@ def _narrow(spark, v: DataFrame, refine, buckets: int) -> None:
     j = v.join(_target_frame(spark, sub), F.col("_g") == F.col("_tg")).filter(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
-    width = (F.col("_hi") - F.col("_lo")) / buckets
-    b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+    # Halves, so that the difference of very large values stays finite.
+    share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
+    b = F.least(F.floor(share * buckets), F.lit(buckets - 1)).cast("int")
     hist = j.groupBy("_tid", b.alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx")
     ).collect()  # at most buckets rows per refined target
@@ -127,11 +127,14 @@ def _narrow(spark, v: DataFrame, refine, buckets: int) -> None:
 
 
 def _select(spark, v: DataFrame, targets) -> dict:
+    single = {(t["g"], t["p"]): t["value"] for t in targets if "value" in t}  # bands of one repeated value
+    targets = [t for t in targets if "value" not in t]
+    if not targets:
+        return single
     j = v.join(_target_frame(spark, targets), F.col("_g") == F.col("_tg")).filter(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
-    # Each window holds one target's band: at most max_band_rows rows
-    # (or a single repeated value).
+    # Each window holds one target's band: at most max_band_rows rows.
     ranked = j.withColumn("_r", F.row_number().over(Window.partitionBy("_tid").orderBy("_v")) - 1)
     wanted = spark.createDataFrame(
         [(i, t["r0"] - t["below"]) for i, t in enumerate(targets)]
@@ -142,7 +145,7 @@ def _select(spark, v: DataFrame, targets) -> dict:
         F.broadcast(wanted), (F.col("_tid") == F.col("_wid")) & (F.col("_r") == F.col("_wr"))
     ).select("_tid", "_r", "_v").collect()
     at = {(r["_tid"], r["_r"]): r["_v"] for r in got}
-    out = {}
+    out = single
     for i, t in enumerate(targets):
         a = at[(i, t["r0"] - t["below"])]
         b = at[(i, t["r1"] - t["below"])]

@@ -95,6 +95,31 @@ def action_log(spark: SparkSession, folder: str, run_id: str | None = None) -> D
     return act.action_log(t.flow_predictions, t.model_runs, t.response_policy, rid)
 
 
+def action_log_job(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Store a run's response log, its trimmed copy and the count per action; return the stored log.
+
+    The log takes the place of the previous one for these tables (see
+    ``stored_action_log``).
+    """
+    from flowtier.sources import reports
+
+    path = reports.new_version(spark, folder, "action_log")
+    reports.write_action_log(action_log(spark, folder, run_id), f"{path}/log")
+    log = reports.read_action_log(spark, f"{path}/log")
+    act.trim_action_log(log).write.parquet(f"{path}/trimmed")
+    act.action_counts(log, Tables(spark, folder).response_policy).write.parquet(f"{path}/counts")
+    reports.finish_version(spark, path)
+    return log
+
+
+def stored_action_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log that ``action_log_job`` stored last for these tables; empty if there is none."""
+    from flowtier.sources import reports
+
+    path = reports.latest_version(spark, folder, "action_log")
+    return reports.read_action_log(spark, f"{path}/log") if path else spark.createDataFrame([], reports.ACTION_LOG_SCHEMA)
+
+
 def trim_action_log(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     return act.trim_action_log(action_log(spark, folder, run_id))
 
@@ -197,8 +222,8 @@ def report_files_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         b = b.select(*cols)
         if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
             raise ValueError("a report read back differs from what was written")
-    scols = [c for c in summary.columns if c != "confusion"]
-    if summary.select(*scols).exceptAll(summary2.select(*scols)).limit(1).count():
+    summary2 = summary2.select(*summary.columns)
+    if summary.exceptAll(summary2).limit(1).count() or summary2.exceptAll(summary).limit(1).count():
         raise ValueError("the run summary read back differs from what was written")
     n_imp = imp2.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("n_importance"))
     n_hist = hist2.groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("n_history"))

@@ -13,6 +13,7 @@ from flowtier.operators import sampling as smp
 from flowtier.operators import scaling as sc
 from flowtier.operators import smote as sm
 from flowtier.operators import weights as wt
+from flowtier.session import new_output_dir
 from flowtier.sources import capture as cap
 from flowtier.sources.tables import Tables
 
@@ -132,7 +133,12 @@ def capture_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return cap.capture_file_ingest(Tables(spark, folder).capture_lines)
+    """Store the typed rows of all CSV lines, and malformed lines beside them; return the stored rows."""
+    lines = Tables(spark, folder).capture_lines
+    out = new_output_dir(spark, "capture_ingest")
+    cap.capture_rejects(lines).write.parquet(f"{out}/rejects")
+    cap.capture_file_ingest(lines).write.parquet(f"{out}/flows")
+    return spark.read.parquet(f"{out}/flows")
 
 
 

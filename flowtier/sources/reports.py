@@ -6,8 +6,12 @@ written with; a missing history or action log reads as an empty table.
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from flowtier.session import shared_dir
 
 IMPORTANCE_SCHEMA = "feature string, importance double"
 HISTORY_SCHEMA = (
@@ -19,6 +23,36 @@ ACTION_LOG_SCHEMA = (
 )
 
 
+# JSON keeps only milliseconds of a timestamp by default.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def new_version(spark: SparkSession, folder: str, job: str) -> str:
+    """A new folder for what ``job`` stores about the tables in ``folder``.
+
+    It takes the place of the job's earlier ones, which stay on storage: see
+    ``latest_version``.
+    """
+    return f"{_versions(spark, folder, job)}/{time.time_ns():020d}"
+
+
+def latest_version(spark: SparkSession, folder: str, job: str) -> str | None:
+    """The newest complete folder from ``new_version``, or None."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{_versions(spark, folder, job)}/*/done/_SUCCESS")
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    names = [f.getPath().getParent().getParent().toString() for f in found or ()]
+    return max(names, default=None)
+
+
+def finish_version(spark: SparkSession, path: str) -> None:
+    """Mark a folder from ``new_version`` as complete."""
+    spark.range(1).coalesce(1).write.parquet(f"{path}/done")
+
+
+def _versions(spark: SparkSession, folder: str, job: str) -> str:
+    return f"{shared_dir(spark)}/flowtier/{job}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
 def write_importance(spark: SparkSession, rows, path: str) -> None:
     """Importance as one CSV file with a header: feature,importance."""
     df = rows if isinstance(rows, DataFrame) else spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
@@ -57,10 +91,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Per-epoch history; an absent history is an empty table."""
     if not _exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    try:
-        return spark.read.schema(HISTORY_SCHEMA).json(path)
-    except AnalysisException:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).json(path)
 
 
 def write_action_log(log: DataFrame, path: str) -> None:
@@ -89,7 +120,7 @@ def write_run_reports(importance: DataFrame, summary: DataFrame, history: DataFr
     """
     importance.select("feature", "importance", "run_id").write.mode("overwrite").partitionBy(
         "run_id").option("header", True).csv(f"{path}/importance")
-    summary.write.mode("overwrite").partitionBy("run_id").json(f"{path}/metrics")
+    summary.write.mode("overwrite").partitionBy("run_id").option("timestampFormat", MICROSECONDS).json(f"{path}/metrics")
     history.write.mode("overwrite").partitionBy("run_id").json(f"{path}/history")
 
 
@@ -97,6 +128,6 @@ def read_run_reports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     """Read the three reports back with fixed schemas (history may be absent)."""
     imp = spark.read.schema(f"{IMPORTANCE_SCHEMA}, run_id string").option("header", True).csv(
         f"{path}/importance")
-    summ = spark.read.schema(SUMMARY_SCHEMA).json(f"{path}/metrics")
+    summ = spark.read.schema(SUMMARY_SCHEMA).option("timestampFormat", MICROSECONDS).json(f"{path}/metrics")
     hist = read_history(spark, f"{path}/history")
     return imp, summ, hist
