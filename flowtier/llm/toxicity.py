@@ -159,7 +159,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, f
     part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
     known = labels.filter((part != 2) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).withColumn("fold", (part == 3).cast("int"))
-    ratios = train(docs.select("doc_id", "text").join(known, "doc_id"))
+    # Labels grow with the documents, so both sides are shuffled rather than one broadcast.
+    ratios = train(docs.select("doc_id", "text").filter(part != 2).join(known.hint("merge"), "doc_id"))
     scored = materialize(evidence(docs, ratios), "toxicity")
     trial = scored.join(known.filter("fold = 1"), "doc_id").orderBy(F.xxhash64("doc_id")).limit(fit_rows).select(
         "trial", F.col("toxic").cast("double")).toArrow()
