@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # instead of being broadcast to every executor.
 BROADCAST_MAX_ROWS = 100_000
 
+# Spark's setting that ends the life of shuffle files with their query.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and job outputs.
@@ -41,11 +44,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     This cuts the lineage like ``checkpoint()`` but computes the input only
     once (a checkpoint of an uncached plan computes it twice), and later
-    reads can prune columns.  Executors lost after the write cannot lose it.
+    reads can prune columns.  Executors lost after the write cannot lose it,
+    so its shuffle files are deleted at once and don't fill the local disks.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
