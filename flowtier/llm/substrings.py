@@ -4,8 +4,8 @@ A suffix array of a whole corpus would order every byte position.  Here only
 positions that may repeat are ordered, one bucket of suffixes at a time.  The
 cover sample that decides this is chosen by content: each string of the given
 length is represented by the lowest hash of the shorter strings inside it, so
-equal strings always have the same representative, and it needs a fraction of
-the samples of a cover at fixed distances.
+equal strings are always represented by the same place, and it needs a
+fraction of the samples of a cover at fixed distances.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from flowtier.session import materialize, ship_package
 
 SAMPLE = 32  # bytes of a sampled string
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
+LOW_BITS = np.uint64(0xFFFFFFFF)
 BLOCK_BYTES = 1_000_000
 
 
@@ -42,26 +43,37 @@ def _lowest(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:len(h) - (width - size)], h[width - size:]) if size < width else h
 
 
-def representatives(samples: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest hash (56 bits) of each ``width`` neighbours, and whether several have it."""
-    place = np.arange(len(samples)).astype(np.uint8).astype(np.uint64)
-    high = samples & ~np.uint64(0xFF)
-    left, right = _lowest(high | place, width), _lowest(high | (np.uint64(0xFF) - place), width)
-    return left >> np.uint64(8), ((left + right) & np.uint64(0xFF)) != 0xFF
+def _hashes(samples: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each string of ``length`` bytes, from those of the samples in it."""
+    last = length - SAMPLE
+    n = len(samples) - last
+    own = samples[:n]
+    for at in [*range(SAMPLE, last, SAMPLE), last]:
+        own = _mixed([own, samples[at:at + n]])
+    return own
 
 
-def string_hashes(b: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each string of ``length`` bytes in ``b``, and of each sample."""
-    n = len(b) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+def sample_hashes(b: np.ndarray) -> np.ndarray:
+    """A hash of each string of ``SAMPLE`` bytes in ``b``."""
+    n = len(b) - SAMPLE + 1
     words = np.ndarray(len(b) - 7, np.uint64, b, strides=(1,))
-    m = len(b) - SAMPLE + 1
-    samples = _mixed([words[i:i + m] for i in range(0, SAMPLE, 8)])
-    own, last = samples[:n].copy(), length - SAMPLE
-    for at in [*range(SAMPLE, last, SAMPLE), last]:
-        own = _mixed([own, samples[at:at + n]])
-    return own, samples
+    return _mixed([words[i:i + n] for i in range(0, SAMPLE, 8)])
+
+
+def buckets(samples: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of ``length`` bytes where its core starts, and each core's hash.
+
+    A string's representative is its sample with the lowest hash, the leftmost
+    of several.  The core is the part that all strings have in common whose
+    representative is the same and lies in the same half of them.  So equal
+    strings have equal cores, at the same distance from their starts.
+    """
+    width = length - SAMPLE + 1
+    half = (width + 1) // 2
+    place = np.arange(len(samples), dtype=np.uint64)
+    lowest = (_lowest(samples & ~LOW_BITS | place, width) & LOW_BITS).astype(np.int64)
+    core = lowest - (lowest - np.arange(len(lowest))) // half * half
+    return core, _hashes(samples, length - half + 1)
 
 
 def _inside(bounds: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -74,24 +86,19 @@ def _inside(bounds: np.ndarray, length: int, n: int) -> np.ndarray:
 
 
 def _segments(length: int):
-    """Rows for each run of neighbouring strings with one representative.
-
-    ``loops``: strings of the run may equal others of the same run.
-    """
-    width = length - SAMPLE + 1
+    """Rows for each run of neighbouring strings with one core; no two strings of a run are equal."""
 
     def run(batches):
         for batch in batches:
             for row, b, bounds in text_blocks(batch.column(1), BLOCK_BYTES):
-                own, samples = string_hashes(np.ascontiguousarray(b), length)
-                if not len(own):
+                if len(b) < length:
                     continue
-                lowest, tied = representatives(samples, width)
-                inside = _inside(bounds, length, len(lowest))
-                fresh = np.empty(len(lowest), bool)
-                fresh[:1] = True
-                fresh[1:] = (lowest[1:] != lowest[:-1]) | ~inside[:-1]
-                fresh[bounds[:-1][bounds[:-1] < len(lowest)]] = True
+                samples = sample_hashes(np.ascontiguousarray(b))
+                own = _hashes(samples, length)
+                core, core_hashes = buckets(samples, length)
+                inside = _inside(bounds, length, len(own))
+                fresh = np.append(True, (core[1:] != core[:-1]) | ~inside[:-1])
+                fresh[bounds[:-1][bounds[:-1] < len(own)]] = True
                 at = np.flatnonzero(inside)
                 starts = np.flatnonzero(fresh & inside)
                 if not len(starts):
@@ -100,13 +107,12 @@ def _segments(length: int):
                 size = np.diff(first, append=len(at))
                 place = (np.arange(len(at)) - np.repeat(first, size)).astype(np.uint64)
                 whole = np.add.reduceat(own[at] * (place * np.uint64(2) + np.uint64(1)), first)
-                loops = np.logical_or.reduceat(tied[at], first) | (size > width)
                 doc = np.searchsorted(bounds, starts, "right") - 1
                 lo = starts - bounds[doc]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lowest[starts].view(np.int64)), pa.array(whole.view(np.int64)),
-                     batch.column(0).take(pa.array(row + doc)), pa.array(lo), pa.array(lo + size),
-                     pa.array(loops)], names=["representative", "hash", "doc_id", "start", "end", "loops"])
+                    [pa.array(core_hashes[core[starts]].view(np.int64)), pa.array(whole.view(np.int64)),
+                     batch.column(0).take(pa.array(row + doc)), pa.array(lo), pa.array(lo + size)],
+                    names=["core", "hash", "doc_id", "start", "end"])
 
     return run
 
@@ -117,7 +123,7 @@ def _strings(length: int):
     def run(batches):
         for batch in batches:
             for row, data, bounds in text_blocks(batch.column(1), BLOCK_BYTES):
-                own, _ = string_hashes(np.ascontiguousarray(data), length)
+                own = _hashes(sample_hashes(np.ascontiguousarray(data)), length)
                 ranges = batch.column(2).slice(row, len(bounds) - 1)
                 doc = np.repeat(np.arange(len(ranges)), np.asarray(ranges.value_lengths()))
                 lo, hi = (np.asarray(x) for x in ranges.flatten().flatten())
@@ -146,27 +152,32 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     segments = docs.mapInArrow(
-        _segments(length), f"representative long, hash long, doc_id {id_type}, start long, end long, loops boolean")
-    # A bucket holds the strings with one representative, in runs.  Equal runs
-    # follow each other: all but the first repeat as a whole.
-    bucket = Window.partitionBy("representative")
-    ordered = bucket.orderBy("hash", "doc_id", "start")
-    placed = materialize(segments.select(
-        "doc_id", "start", "end",
-        F.coalesce(F.col("hash") == F.lag("hash").over(ordered), F.lit(False)).alias("repeated"),
-        (F.col("loops") | (F.min("hash").over(bucket) != F.max("hash").over(bucket))).alias("mixed"),
-    ).filter("repeated or mixed"), "segments")
+        _segments(length), f"core long, hash long, doc_id {id_type}, start long, end long")
+    # A bucket holds the strings with one core, in runs.  Most buckets have a single run and go here.
+    shared = materialize(segments.groupBy("core").agg(
+        F.count("*").alias("n"), (F.min("hash") != F.max("hash")).alias("mixed")).filter("n > 1").drop("n"), "buckets")
+    placed = materialize(segments.join(shared.hint("merge"), "core"), "segments")
+    # Equal runs: all but the first repeat as a whole.
+    runs = materialize(placed.groupBy("core", "hash").agg(
+        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"), F.first("mixed").alias("mixed")), "runs")
+    repeated = _after_first(placed, runs, ["core", "hash"])
     # Different runs may still share strings: those of each first run are told apart one by one.
-    mixed = placed.filter("mixed and not repeated").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("ranges"))
-    strings = docs.join(mixed, "doc_id").select("doc_id", "text", "ranges").mapInArrow(
-        _strings(length), f"hash long, doc_id {id_type}, start long")
-    earlier = Window.partitionBy("hash").orderBy("doc_id", "start")
-    first = F.struct("doc_id", "start") == F.first(F.struct("doc_id", "start")).over(earlier)
-    later = strings.withColumn("first", first).filter("not first").select(
-        "doc_id", "start", (F.col("start") + 1).alias("end"))
-    return placed.filter("repeated").select("doc_id", "start", "end").unionByName(later).withColumn(
-        "end", F.col("end") + (length - 1))
+    mixed = runs.filter("mixed").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("first.start", "first.end")).alias("ranges"))
+    strings = materialize(docs.join(mixed, "doc_id").select("doc_id", "text", "ranges").mapInArrow(
+        _strings(length), f"hash long, doc_id {id_type}, start long"), "strings").withColumn("end", F.col("start") + 1)
+    firsts = strings.groupBy("hash").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
+    return repeated.unionByName(_after_first(strings, firsts, ["hash"])).withColumn("end", F.col("end") + (length - 1))
+
+
+def _after_first(placed: DataFrame, firsts: DataFrame, key: list[str]) -> DataFrame:
+    """The places of each key but its first.
+
+    A join, since one key may hold a large share of all rows: it can be split over tasks.
+    """
+    again = firsts.filter("n > 1").select(*key, "first")
+    return placed.join(again.hint("merge"), key).filter(
+        F.struct("doc_id", "start", "end") > F.col("first")).select("doc_id", "start", "end")
 
 
 def _cut(batches):
@@ -205,7 +216,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     runs = runs.withColumn("fresh", F.coalesce(F.col("start") > reach, F.lit(True))).withColumn(
         "run", F.count_if("fresh").over(by_start.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"))
-    ranges = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = materialize(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeats")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").join(ranges, "doc_id", "left").mapInArrow(
         _cut, f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
