@@ -74,7 +74,8 @@ def frequent_lines(docs: DataFrame, min_docs: int, max_share: float) -> DataFram
         F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
                     lambda line: F.struct(_line_hash(line).alias("hash"), F.length(line).alias("chars"))).alias("lines"))
     longest = F.sort_array(F.transform(F.array_distinct("lines"), lambda x: F.struct(x["chars"].alias("chars"), x["hash"].alias("hash"))), asc=False)
-    lines = lines.withColumn("longest", F.transform(F.slice(longest, 1, 2), lambda x: x["hash"]))
+    # Stored, since three counts read the hashed lines.
+    lines = materialize(lines.withColumn("longest", F.transform(F.slice(longest, 1, 2), lambda x: x["hash"])), "lines")
     document = F.when(F.col("hash") == F.get("longest", 0), F.get("longest", 1)).otherwise(F.get("longest", 0))
     rows = lines.select("source", "longest", F.explode(F.array_distinct("lines.hash")).alias("hash")).select(
         "source", "hash", F.coalesce(document, F.lit(0)).alias("document"))
