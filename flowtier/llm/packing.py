@@ -159,11 +159,20 @@ def _sequences(packed: DataFrame) -> int:
     return packed.select("sequence_id").distinct().count()
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
-    """Whole documents as token pieces, each with its sequence and its place there."""
-    return pack(token_pieces(docs, capacity, end_id, tokenizer), capacity)
+def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None,
+                   with_ids: bool = True) -> DataFrame:
+    """Whole documents as token pieces, each with its tokens ``ids``, its sequence and its place there.
+
+    Without ``with_ids``, ``ids_crc32`` alone tells the tokens.
+    """
+    pieces = token_pieces(docs, capacity, end_id, tokenizer, with_ids)
+    if not with_ids:
+        return pack(pieces, capacity)
+    # Tokens are wide, so they join their places once instead of moving with each round of packing.
+    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    return pieces.join(pack(pieces.select("piece_id", "length"), capacity).drop("length"), "piece_id").drop("piece_id")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack_documents(documents(spark, folder))
+    """Where all documents' tokens stand in sequences of 1024, with checksums in place of the tokens."""
+    return pack_documents(documents(spark, folder), with_ids=False)

@@ -65,6 +65,14 @@ def test_pieces_fill_sequences_without_gaps(docs, nothing):
     assert by_id(bpe.encode(docs))[7]["ids"][:3] != [] and packing.pack_documents(nothing).count() == 0
 
 
+def test_packed_pieces_hold_the_documents_tokens(docs):
+    whole = {}
+    for r in sorted(packing.pack_documents(docs, capacity=64).collect(), key=lambda r: r["piece"]):
+        assert len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4")) == r["ids_crc32"]
+        whole.setdefault(r["doc_id"], []).extend(r["ids"])
+    assert whole == {i: [*r["ids"], 2] for i, r in by_id(bpe.encode(docs)).items()}
+
+
 def test_partitions_exchange_pieces(spark):
     sizes = spark.range(3000).select(F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id"), F.lit(60)) + 1).alias("length"))
     rows = packing.pack(sizes, 1024, items_per_task=300).toPandas()
@@ -237,5 +245,5 @@ def test_every_notice_has_a_cue():
 def test_pipeline_runs_on_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     packed = corpus_pipeline.run(spark, folder)
-    assert packed.count() > 0
+    assert packed.count() > 0 and packed.filter("size(ids) = length").count() == packed.count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 1024").count() == 0
