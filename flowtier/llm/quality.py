@@ -65,21 +65,17 @@ def frequent_lines(docs: DataFrame, min_docs: int, max_share: float) -> DataFram
 
     A line is above them when it stands in more than ``min_docs`` documents of
     the host (``source``) and in more than ``max_share`` of them.  Documents
-    whose longest other line is the same count once, so that copies and most
-    near copies of a text don't make each other's lines look frequent.
+    with the same text count once, so that copies don't make each other's
+    lines look frequent.
     Returns doc_id, source, ``hashes`` and ``chars``, their length in the text.
     """
-    lines = docs.select(
-        "doc_id", "source",
-        F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-                    lambda line: F.struct(_line_hash(line).alias("hash"), F.length(line).alias("chars"))).alias("lines"))
-    longest = F.sort_array(F.transform(F.array_distinct("lines"), lambda x: F.struct(x["chars"].alias("chars"), x["hash"].alias("hash"))), asc=False)
     # Stored, since three counts read the hashed lines.
-    lines = materialize(lines.withColumn("longest", F.transform(F.slice(longest, 1, 2), lambda x: x["hash"])), "lines")
-    document = F.when(F.col("hash") == F.get("longest", 0), F.get("longest", 1)).otherwise(F.get("longest", 0))
-    rows = lines.select("source", "longest", F.explode(F.array_distinct("lines.hash")).alias("hash")).select(
-        "source", "hash", F.coalesce(document, F.lit(0)).alias("document"))
-    hosts = lines.groupBy("source").agg(F.count_distinct(F.get("longest", 0)).alias("documents"))
+    lines = materialize(docs.select(
+        "doc_id", "source", F.xxhash64("text").alias("document"),
+        F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+                    lambda line: F.struct(_line_hash(line).alias("hash"), F.length(line).alias("chars"))).alias("lines")), "lines")
+    rows = lines.select("source", "document", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    hosts = lines.filter(F.size("lines") > 0).groupBy("source").agg(F.count_distinct("document").alias("documents"))
     common = rows.groupBy("source", "hash").agg(F.count_distinct("document").alias("n")).filter(F.col("n") > min_docs)
     common = common.join(hosts, common["source"].eqNullSafe(hosts["source"])).filter(
         F.col("n") > max_share * F.col("documents")).select(common["source"].alias("host"), F.col("hash").alias("common"))

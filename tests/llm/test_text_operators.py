@@ -157,6 +157,19 @@ def test_lines_that_fill_a_host_go(spark):
     assert kept[3]["text"] == own("d")
 
 
+def test_hosts_with_several_long_shared_lines(spark):
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    shared = "Home and news\n" + "This notice stands on every page " * 9 + "\n" + "So does this footer " * 9
+    copy = "\n".join(f"{w} " * 12 for w in ("alpha", "beta", "gamma"))
+    rows = [(i, f"{shared}\nabout {letters(i)}", "a") for i in range(30)]
+    rows += [(50 + i, f"{shared}\n" + f"own{letters(i)} " * 300, "a") for i in range(30)]
+    rows += [(100 + i, copy, "b") for i in range(30)]
+    kept = by_id(quality.apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeat_pct=100))
+    assert set(kept) == {*range(50, 80), *range(100, 130)}
+    assert kept[53]["text"] == "ownd " * 300 and kept[103]["text"] == copy
+
+
 def test_repeated_runs_of_lines(docs, nothing):
     rows = by_id(line_dedup.remove_repeated_runs(docs))
     assert rows[9]["text"] == TEXTS[9] and rows[10]["text"] == "unique b"
