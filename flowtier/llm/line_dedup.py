@@ -2,36 +2,43 @@
 
 Line hashes are winnowed: the lowest hash of each window of lines is its
 fingerprint, so any run as long as a window shares one with its repeats.
+Windows have a fixed number of lines, or fewer lines with many words.
 Only places of fingerprints that occur again are looked at more closely.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtier.llm.texts import WORD, documents
 from flowtier.session import materialize
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 3, long_words: int = 50) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of runs of lines that occurred before.
 
-    Lines count from 0, ``end`` is exclusive.  A run has at least
-    ``min_lines`` lines with a word, and any ``min_lines`` of them in a row
+    Lines count from 0, ``end`` is exclusive.  A run is made of passages that
     stand earlier: in a document with a smaller doc_id (null is smallest), or
-    before in the same one.  Lines without a word are passed over.
+    before in the same one.  A passage is ``min_lines`` lines with a word in a
+    row, or fewer with over ``long_words`` words.  Lines without a word are
+    passed over.
     """
     split = F.transform(F.split("text", "\n"), lambda line, at: F.struct(
-        F.when(line.rlike(WORD), F.xxhash64(line)).alias("hash"), at.alias("at")))
+        F.when(line.rlike(WORD), F.xxhash64(line)).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words"), at.alias("at")))
     lines = materialize(docs.select("doc_id", F.filter(split, lambda x: x["hash"].isNotNull()).alias("lines")).filter(
-        F.size("lines") >= min_lines), "lines")
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size("lines") - min_lines),
-        lambda i: F.transform(F.array(F.slice("lines.hash", i + 1, min_lines)), lambda hashes: F.struct(
-            F.array_min(hashes).alias("fingerprint"), F.xxhash64(hashes).alias("hash"),
-            F.get("lines", i)["at"].alias("start"), (F.get("lines", i + min_lines - 1)["at"] + 1).alias("end")))[0])
-    windows = lines.select("doc_id", F.inline(windows))
+        F.size("lines") > 0), "lines")
+
+    def window(i: Column, n: int) -> Column:
+        inside = [F.get("lines", i + k) for k in range(n)]
+        hashes = [x["hash"] for x in inside]
+        enough = F.lit(True) if n == min_lines else sum(x["words"] for x in inside) > long_words
+        return F.when(inside[-1].isNotNull() & enough, F.struct(
+            (F.least(*hashes) if n > 1 else hashes[0]).alias("fingerprint"), F.xxhash64(*hashes).alias("hash"),
+            inside[0]["at"].alias("start"), (inside[-1]["at"] + 1).alias("end")))
+
+    windows = lines.select("doc_id", F.inline(F.array_compact(F.flatten(F.transform(
+        "lines", lambda _, i: F.array(*[window(i, n) for n in range(1, min_lines + 1)]))))))
     again = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").select("fingerprint")
     # Every window that covers a shared fingerprint is compared with its first
     # place, which extends the match both ways; overlapping matches make a run.
@@ -41,12 +48,13 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     later = matched.join(first, "hash").filter(F.struct("doc_id", "start") > F.col("first")).select(
         "doc_id", "start", "end").distinct()
     by_place = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce(F.col("start") > F.lag("end").over(by_place), F.lit(True))
+    before = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > before, F.lit(True))
     return later.withColumn("begins", begins).withColumn("run", F.count_if("begins").over(by_place)).groupBy(
         "doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, long_words: int = 50) -> DataFrame:
     """``docs`` with ``text`` freed of runs of lines that occurred before, and
     ``n_lines`` and ``n_removed_lines``, its lines before and those removed.
 
@@ -55,7 +63,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     doc_id isn't removed.  Columns of ``docs`` with the counts' names are
     replaced.
     """
-    runs = repeated_runs(docs, min_lines).groupBy(F.col("doc_id").alias("run_id")).agg(
+    runs = repeated_runs(docs, min_lines, long_words).groupBy(F.col("doc_id").alias("run_id")).agg(
         F.collect_list(F.struct("start", "end")).alias("runs_"))
     joined = docs.drop("n_lines", "n_removed_lines").join(
         runs, F.col("doc_id").eqNullSafe(F.col("run_id")), "left").drop("run_id")
@@ -68,9 +76,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     }).drop("runs_")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, long_words: int = 50) -> DataFrame:
     """``docs`` without repeated runs of lines; documents emptied by that go."""
-    return remove_repeated_runs(docs, min_lines).filter(
+    return remove_repeated_runs(docs, min_lines, long_words).filter(
         (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)).select(docs.columns)
 
 

@@ -177,6 +177,16 @@ def test_repeated_runs_of_lines(docs, nothing):
     assert line_dedup.remove_repeated_runs(nothing).count() == 0
 
 
+def test_long_passages_on_few_lines(spark):
+    one = " ".join(f"long{i}" for i in range(51))
+    two = "\n".join(" ".join(f"{w}{i}" for i in range(26)) for w in ("upper", "lower"))
+    texts = [f"first\n{one}\nlast", f"other\n{one}\nend", one, f"a\n{two}\nb", f"c\n{two}\nd", f"first\n{two[:200]}",
+             f"x\ny\nz\n{one}\nv\nw", f"x\ny\nz\n{one}\nv\nw\nq"]
+    rows = by_id(line_dedup.remove_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i]["text"] for i in range(8)] == [texts[0], "other\nend", "", texts[3], "c\nd", texts[5], "x\ny\nz\nv\nw", "q"]
+    assert [rows[i]["n_removed_lines"] for i in range(8)] == [0, 1, 1, 0, 2, 0, 1, 6]
+
+
 KEY = "AKIA" + "B2" * 9  # made up
 
 
