@@ -260,6 +260,20 @@ def test_licences_are_named(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_notices_in_other_words(spark):
+    known = {
+        "Distributed under the GPLv3.": "gpl-3.0", "Available under CC BY-SA 4.0.": "cc-by-sa", "Available under CC BY 4.0.": "cc-by",
+        "Dedicated to the public domain under CC0 1.0.": "cc0-1.0", "Distributed under the MPL 2.0.": "mpl-2.0",
+        "Published under Apache 2.0.": "apache-2.0", "Distributed under BSD 3-Clause.": "bsd"}
+    other = ["Distributed under the EPL 2.0.", "Available under the LGPLv3.", "Distributed under the EUPL."]
+    ordinary = ["He met two friends from MIT in the park.", "An Apache helicopter flew over the town.", "DER HUND GEHT MIT DEM MANN."]
+    texts = [*known, *other, *ordinary]
+    assert not set(texts) & {n for notices in licenses.NOTICES.values() for n in notices}
+    found = {texts[r["doc_id"]]: r["family"] for r in licenses.find_licenses(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == known | dict.fromkeys(other, "unknown")
+
+
 def test_every_notice_has_a_cue():
     assert all(re.search(licenses.CUES, n) for f, notices in licenses.NOTICES.items() if f != "none" for n in notices
                if not n.startswith("This program is free"))
