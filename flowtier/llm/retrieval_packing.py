@@ -123,60 +123,60 @@ def fill_windows(passages, window: int, statistics: Statistics, shard: int = SHA
     left at the end goes into windows as long as powers of two.
     """
     passages, waiting = iter(passages), []
-    rest = None  # what a cut passage still has: (key, start, tokens)
-    filled, room = [], window
+    rest = None  # the passage at hand and how much of it is placed: (key, start, tokens)
+    filled, room, seed = [], window, None
     while True:
         for passage in passages:
             waiting.append(passage)
             if len(waiting) >= shard:
                 break
-        else:
-            passages = iter(())
         last = len(waiting) < shard
         if not waiting:
             break
         index = Shard([tokens for _, tokens in waiting], statistics)
         unused = np.full(len(waiting), True)
-        next_seed, left = 0, len(waiting)
+        left = len(waiting)
         while left > (0 if last else shard // 2):
             if rest is None and not filled:
-                next_seed += int(unused[next_seed:].argmax())
-                rest = (waiting[next_seed][0], 0, waiting[next_seed][1])
-                unused[next_seed] = False
-                left -= 1
-            seed = rest[2] if rest else filled[0][2]
+                at = int(unused.argmax())
+                rest, unused[at], left = (waiting[at][0], 0, waiting[at][1]), False, left - 1
+            if not filled:
+                seed = rest[2]
             best = iter(np.argsort(np.where(unused, -index.scores(seed), np.inf), kind="stable")[:left].tolist())
             while room:
                 if rest is None:
                     at = next(best, None)
                     if at is None:
                         break
-                    rest = (waiting[at][0], 0, waiting[at][1])
-                    unused[at] = False
-                    left -= 1
-                key, start, tokens = rest
-                filled.append((key, start, tokens[:room]))
-                rest = (key, start + room, tokens[room:]) if len(tokens) > room else None
-                room -= len(filled[-1][2])
+                    rest, unused[at], left = (waiting[at][0], 0, waiting[at][1]), False, left - 1
+                room, rest = _place(rest, room, filled)
             if not room:
                 yield filled
                 filled, room = [], window
         waiting = [waiting[i] for i in np.flatnonzero(unused)]
-    left = filled + ([rest] if rest else [])
-    total = sum(len(tokens) for _, _, tokens in left)
+    ends = [*filled, *([(rest[0], rest[1], rest[2][rest[1]:])] if rest else [])]
+    total = sum(len(tokens) for *_, tokens in ends)
+    ends, rest = iter(ends), None
     while total:
-        room = min(window, 1 << (total.bit_length() - 1))
+        filled, room = [], min(window, 1 << (total.bit_length() - 1))
         total -= room
-        filled = []
         while room:
-            key, start, tokens = left.pop(0)
+            key, start, tokens = rest or next(ends)
             filled.append((key, start, tokens[:room]))
-            if len(tokens) > room:
-                left.insert(0, (key, start + room, tokens[room:]))
+            rest = (key, start + room, tokens[room:]) if len(tokens) > room else None
             room -= len(filled[-1][2])
         yield filled
 
 
+def _place(passage, room: int, filled: list):
+    """Put what fits of a passage into the open window; returns the room left and the passage if it isn't used up."""
+    key, start, tokens = passage
+    part = tokens[start:start + room]
+    filled.append((key, start, part))
+    start += len(part)
+    return room - len(part), (key, start, tokens) if start < len(tokens) else None
+
+
 def pack_with_neighbours(docs: DataFrame, window: int = 4096, end_id: int = 2, tokenizer: str | None = None,
                          with_ids: bool = True) -> DataFrame:
     """Every document's tokens, ended by ``end_id``, in windows shared with similar documents.
