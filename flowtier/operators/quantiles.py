@@ -1,153 +1,70 @@
-"""Exact quantiles per group with bounded memory.
+"""Ranks, quantiles and distribution distances from counts per value.
 
-Spark's exact ``percentile`` keeps a count per distinct value of a group in
-one buffer, which does not fit for a high-cardinality feature over billions
-of rows.  This selection finds the same values in a few passes instead:
-
-1. A mergeable sketch (``percentile_approx``) brackets each target rank
-   between two values [lo, hi].
-2. One pass counts, per target, the rows below ``lo`` and inside the band.
-   If the sketch missed (the target rank is outside the band) the band is
-   widened; if the band still holds more than ``max_band_rows`` rows, a
-   histogram of the band (``buckets`` equal-width buckets, with the real
-   minimum and maximum per bucket) narrows it to the buckets holding the
-   target ranks, and the pass repeats.
-3. Only the rows inside each final band are ranked, in windows per target
-   of at most ``max_band_rows`` rows, and the order statistics at
-   floor(p·(n−1)) and ceil(p·(n−1)) are interpolated linearly.
-
-Every pass is an aggregate over the (group, value) rows joined to a target
-table of one row per (group, quantile), which is bounded and broadcast.
+Equal values are counted before anything is shuffled in order.  The counts
+are range-partitioned by group and value; a value's rank is what its own
+partition holds below it plus the totals of the partitions before.  So no
+task holds more than its range, however many distinct values a group has and
+however often one value repeats, and no pass depends on another's result.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-INF = float("inf")
-
-
-def exact_quantiles(
-    values: DataFrame, group: str, value: str, probs: list[float],
-    max_band_rows: int = 100_000, buckets: int = 1024, accuracy: int = 10_000,
-) -> dict:
-    """{(group, p): quantile} with linear interpolation at p·(n−1)."""
-    spark = values.sparkSession
-    v = values.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
-    eps = 2.0 / accuracy
-    ext = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-eps, eps)})
-    first = v.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", ext, accuracy).alias("_q")
-    ).collect()  # one row per group
-    sizes = {r["_g"]: r["_n"] for r in first}
-    approx = {r["_g"]: dict(zip(ext, r["_q"])) for r in first}
-    # Targets: one per (group, p) with its two order statistics (0-based ranks).
-    targets = []
-    for g, n in sizes.items():
-        for p in probs:
-            t = p * (n - 1)
-            lo = approx[g][min(max(p - eps, 0.0), 1.0)]
-            hi = approx[g][min(max(p + eps, 0.0), 1.0)]
-            targets.append({"g": g, "p": p, "r0": math.floor(t), "r1": math.ceil(t), "t": t,
-                            "lo": lo, "hi": hi, "below": None, "done": False})
-    # Each pass narrows every open band, so all of them end.
-    while open_t := [x for x in targets if not x["done"]]:
-        stats = _band_stats(spark, v, open_t)
-        refine = []
-        for i, x in enumerate(open_t):
-            s = stats.get(i)
-            below, inband = (s["below"], s["inband"]) if s else (0, 0)
-            if below > x["r0"]:
-                x["lo"] = -INF
-                continue
-            if below + inband <= x["r1"]:
-                x["hi"] = INF
-                continue
-            x["below"] = below
-            if s["bmin"] == s["bmax"]:
-                x["done"], x["value"] = True, s["bmin"]
-            elif inband <= max_band_rows:
-                x["done"] = True
-            else:
-                x["lo"], x["hi"] = s["bmin"], s["bmax"]
-                refine.append((i, x))
-        if refine:
-            _narrow(spark, v, refine, buckets)
-    return _select(spark, v, targets)
-
-
-def _target_frame(spark, targets):
-    rows = [(i, t["g"], float(t["lo"]), float(t["hi"])) for i, t in enumerate(targets)]
-    df = spark.createDataFrame(rows, "_tid int, _tg int, _lo double, _hi double")
-    return F.broadcast(df)  # one row per (group, quantile): bounded by groups × quantiles
-
-
-def _band_stats(spark, v: DataFrame, targets) -> dict:
-    j = v.join(_target_frame(spark, targets), F.col("_g") == F.col("_tg"))
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    agg = j.groupBy("_tid").agg(
-        F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("below"),
-        F.sum(inside.cast("long")).alias("inband"),
-        F.min(F.when(inside, F.col("_v"))).alias("bmin"),
-        F.max(F.when(inside, F.col("_v"))).alias("bmax"),
-    )
-    return {r["_tid"]: r for r in agg.collect()}
-
-
-def _narrow(spark, v: DataFrame, refine, buckets: int) -> None:
-    """Shrink each band to the histogram buckets that hold its two ranks."""
-    sub = [x for _, x in refine]
-    j = v.join(_target_frame(spark, sub), F.col("_g") == F.col("_tg")).filter(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    )
-    # Halves, so that the difference of very large values stays finite.
-    share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
-    b = F.least(F.floor(share * buckets), F.lit(buckets - 1)).cast("int")
-    hist = j.groupBy("_tid", b.alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx")
-    ).collect()  # at most buckets rows per refined target
-    per = {}
-    for r in hist:
-        per.setdefault(r["_tid"], []).append(r)
-    for tid, x in enumerate(sub):
-        rows = sorted(per.get(tid, []), key=lambda r: r["_b"])
-        acc = x["below"]
-        lo = hi = None
-        for r in rows:
-            if lo is None and acc + r["_c"] > x["r0"]:
-                lo = r["_mn"]
-            if hi is None and acc + r["_c"] > x["r1"]:
-                hi = r["_mx"]
-            acc += r["_c"]
-        x["lo"], x["hi"] = lo, hi
-
-
-def _select(spark, v: DataFrame, targets) -> dict:
-    single = {(t["g"], t["p"]): t["value"] for t in targets if "value" in t}  # bands of one repeated value
-    targets = [t for t in targets if "value" not in t]
-    if not targets:
-        return single
-    j = v.join(_target_frame(spark, targets), F.col("_g") == F.col("_tg")).filter(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    )
-    # Each window holds one target's band: at most max_band_rows rows.
-    ranked = j.withColumn("_r", F.row_number().over(Window.partitionBy("_tid").orderBy("_v")) - 1)
-    wanted = spark.createDataFrame(
-        [(i, t["r0"] - t["below"]) for i, t in enumerate(targets)]
-        + [(i, t["r1"] - t["below"]) for i, t in enumerate(targets)],
-        "_wid int, _wr long",
-    )
-    got = ranked.join(
-        F.broadcast(wanted), (F.col("_tid") == F.col("_wid")) & (F.col("_r") == F.col("_wr"))
-    ).select("_tid", "_r", "_v").collect()
-    at = {(r["_tid"], r["_r"]): r["_v"] for r in got}
-    out = single
-    for i, t in enumerate(targets):
-        a = at[(i, t["r0"] - t["below"])]
-        b = at[(i, t["r1"] - t["below"])]
-        out[(t["g"], t["p"])] = a + (t["t"] - t["r0"]) * (b - a)
-    return out
+from flowtier.session import materialize
+
+
+def running_totals(counts: DataFrame, group: str, value: str, amounts: list[str]) -> DataFrame:
+    """``counts`` with ``upto_<amount>``: the sum over the group's values up to this one.
+
+    ``counts`` has one row per group and value; neither may be null.
+    """
+    ranged = materialize(
+        counts.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()), "running_totals")
+    earlier = Window.partitionBy("_group").orderBy("_before").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and partition that holds some of it: at most groups + partitions rows.
+    parts = ranged.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_before")).agg(
+        *(F.sum(a).alias(a) for a in amounts))
+    parts = parts.select("_group", "_before", *(F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_{a}") for a in amounts))
+    within = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumns({f"upto_{a}": F.sum(a).over(within) for a in amounts}).join(
+        parts, (F.col(group) == F.col("_group")) & (F.col("_part") == F.col("_before"))
+    ).select(*counts.columns, *((F.col(f"upto_{a}") + F.col(f"_{a}")).alias(f"upto_{a}") for a in amounts))
+
+
+def exact_quantiles(values: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Per group, its ``quantiles`` at ``probs``, interpolated linearly at p·(n−1)."""
+    counts = values.groupBy(F.col(group), F.col(value).cast("double").alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_totals(counts, group, "_value", ["_n"])
+    sizes = ranked.groupBy(F.col(group).alias("_of")).agg((F.max("upto__n") - 1).alias("_last"))
+    ranked = ranked.join(sizes, F.col(group) == F.col("_of"))
+
+    def at(rank):
+        return F.max(F.when((F.col("upto__n") > rank) & (F.col("upto__n") - F.col("_n") <= rank), F.col("_value")))
+
+    places = [F.col("_last") * p for p in probs]
+    found = ranked.groupBy(group).agg(
+        F.first("_last").alias("_last"), F.array(*(at(F.floor(p)) for p in places)).alias("_low"),
+        F.array(*(at(F.ceil(p)) for p in places)).alias("_high"))
+    between = [F.col("_low")[i] + (p - F.floor(p)) * (F.col("_high")[i] - F.col("_low")[i]) for i, p in enumerate(places)]
+    return found.select(group, F.array(*between).alias("quantiles"))
+
+
+def largest_distance(values: DataFrame, group: str, value: str, is_new: str) -> DataFrame:
+    """Per group, how far the distributions of its old and its new values lie apart.
+
+    ``distance`` is the two-sample Kolmogorov–Smirnov statistic: the largest
+    difference, over all numbers x, between the shares of values up to x.  It
+    is null for a group without old or without new values.  Also returned are
+    the numbers of values, ``n_stored`` and ``n_new``.  Null values don't count.
+    """
+    counts = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(
+        F.count_if(~F.col(is_new)).alias("stored"), F.count_if(is_new).alias("new"))
+    totals = running_totals(counts, group, value, ["stored", "new"])
+    sizes = totals.groupBy(F.col(group).alias("_of")).agg(
+        F.max("upto_stored").alias("n_stored"), F.max("upto_new").alias("n_new"))
+    apart = F.abs(F.col("upto_stored") / F.nullif("n_stored", F.lit(0)) - F.col("upto_new") / F.nullif("n_new", F.lit(0)))
+    return totals.join(sizes, F.col(group) == F.col("_of")).groupBy(group).agg(
+        F.first("n_stored").alias("n_stored"), F.first("n_new").alias("n_new"), F.max(apart).alias("distance"))

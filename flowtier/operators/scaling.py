@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtier.functions.scalar import signed_log1p
+from flowtier.operators.quantiles import exact_quantiles
 from flowtier.schema import FEATURES
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -37,28 +38,13 @@ def _spread(col: str):
     return F.when(F.col(col) == 0, F.lit(1.0)).otherwise(F.col(col))
 
 
-def robust_scaler_fit(vectors: DataFrame, col: str = "features", names=FEATURES,
-                      max_band_rows: int = 100_000) -> DataFrame:
+def robust_scaler_fit(vectors: DataFrame, col: str = "features", names=FEATURES) -> DataFrame:
     """Exact quartiles per feature, interpolated linearly at p·(n−1).
 
-    Columns: position (1-based), feature, q1, median, q3, scale.  The
-    quartiles come from :func:`flowtier.operators.quantiles.exact_quantiles`,
-    which brackets each rank with a sketch and ranks only a bounded band of
-    rows, so memory per task stays bounded however many distinct values a
-    feature has.  The vectors are read several times, so they are
-    materialised once in the checkpoint folder.
+    Columns: position (1-based), feature, q1, median, q3, scale.
     """
-    from flowtier.operators.quantiles import exact_quantiles
-    from flowtier.operators.sampling import materialize
-
-    long = materialize(_long(vectors, col))
-    q = exact_quantiles(long, "_pos", "value", QUARTILES, max_band_rows=max_band_rows)
-    spark = vectors.sparkSession
-    rows = sorted({g for g, _ in q})
-    qdf = spark.createDataFrame(
-        [(g, [q[(g, p)] for p in QUARTILES]) for g in rows], "_pos int, _q array<double>"
-    )
-    return _quartile_table(qdf, names)
+    quartiles = exact_quantiles(_long(vectors, col), "_pos", "value", QUARTILES)
+    return _quartile_table(quartiles.withColumnRenamed("quantiles", "_q"), names)
 
 
 def approx_robust_scaler_fit(

@@ -9,6 +9,7 @@ from flowtier.operators import actions as act
 from flowtier.operators import evaluation as ev
 from flowtier.operators import history as hist
 from flowtier.operators import importance as imp
+from flowtier.operators.thresholds import isolation_thresholds
 from flowtier.sources.tables import Tables
 
 
@@ -238,3 +239,9 @@ def report_files_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce("summary_found", F.lit(False)).alias("summary_found"),
         )
     )
+
+
+def isolation_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, what each confidence threshold for isolating devices would catch and get wrong."""
+    t = Tables(spark, folder)
+    return isolation_thresholds(t.flow_predictions, t.model_runs, t.flows, t.label_tiers)

@@ -13,6 +13,7 @@ from flowtier.operators import sampling as smp
 from flowtier.operators import scaling as sc
 from flowtier.operators import smote as sm
 from flowtier.operators import weights as wt
+from flowtier.operators.drift import capture_drift
 from flowtier.session import new_output_dir
 from flowtier.sources import capture as cap
 from flowtier.sources.tables import Tables
@@ -190,5 +191,11 @@ def flow_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def capture_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of every measurement's distribution in new capture lines from that in the stored flows."""
+    t = Tables(spark, folder)
+    return capture_drift(t.flows, cap.capture_file_ingest(t.capture_lines))
+
+
 def ingest_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     return cl.ingest_lateness_profile(Tables(spark, folder).flows)

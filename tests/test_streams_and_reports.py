@@ -69,15 +69,15 @@ def test_stored_action_log_is_the_latest(spark, sf0001):
         assert log.exceptAll(stored).isEmpty() and log.exceptAll(report_jobs.action_log(spark, sf0001, run)).isEmpty()
 
 
-@pytest.mark.parametrize("values", [[3.0] * 50, [0.0, 1.0] * 25, [-(1.7 ** i) for i in range(60)], [-1e308, 1e308, 0.0]])
-def test_quartiles_with_narrow_bands(spark, values):
+@pytest.mark.parametrize("values", [[3.0] * 50, [0.0, 1.0] * 25, [0.0] * 100 + [1.0] * 100, [-(1.7 ** i) for i in range(60)], [-1e308, 1e308, 0.0]])
+def test_quartiles_of_uneven_values(spark, values):
     import numpy as np
 
     df = spark.createDataFrame([(1, v) for v in values], "g int, v double")
-    got = exact_quantiles(df, "g", "v", [0.25, 0.75], max_band_rows=2, buckets=4, accuracy=5)
-    half = np.array(values) / 4
-    for p in (0.25, 0.75):
-        assert got[1, p] / 4 == pytest.approx(np.quantile(half, p))
+    got = exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).first()["quantiles"]
+    part = np.array(values) / 4
+    for q, p in zip(got, (0.25, 0.5, 0.75)):
+        assert q / 4 == pytest.approx(np.quantile(part, p))
 
 
 def test_capture_ingest_returns_stored_rows(spark, sf0001):

@@ -216,19 +216,18 @@ def test_header_names_and_field_parsing(spark):
     assert forms["padded"] is True and forms["n_columns"] == 5 and "idle_min" in forms["missing"]
 
 
-def test_exact_quantiles_with_refinement(spark):
+def test_exact_quantiles(spark):
     from flowtier.operators.quantiles import exact_quantiles
 
     rng = np.random.default_rng(0)
     vals = np.concatenate([rng.normal(size=3000), np.full(2000, 3.0), rng.integers(0, 5, 1000)])
     rng.shuffle(vals)
     df = spark.createDataFrame([(int(i % 2), float(x)) for i, x in enumerate(vals)], "g int, v double")
-    # A tiny band limit forces histogram refinement passes.
-    q = exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], max_band_rows=50, buckets=8)
+    q = {r["g"]: r["quantiles"] for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).collect()}
     for g in range(2):
         s = vals[np.arange(len(vals)) % 2 == g]
-        for p in (0.25, 0.5, 0.75):
-            assert abs(q[(g, p)] - np.quantile(s, p)) < 1e-12
+        for i, p in enumerate((0.25, 0.5, 0.75)):
+            assert abs(q[g][i] - np.quantile(s, p)) < 1e-12
 
 
 def test_read_capture_folder(spark, tmp_path):
