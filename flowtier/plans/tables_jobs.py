@@ -134,14 +134,15 @@ def capture_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the typed rows of all CSV lines, and malformed lines beside them; return the stored rows."""
+    """Store the typed rows of all CSV lines, malformed lines apart; return the stored flow rows."""
     lines = Tables(spark, folder).capture_lines
-    out = new_output_dir(spark, "capture_ingest")
-    cap.capture_rejects(lines).write.parquet(f"{out}/rejects")
-    cap.capture_file_ingest(lines).write.parquet(f"{out}/flows")
-    return spark.read.parquet(f"{out}/flows")
+    return cap.store_parsed(cap.parse_lines(cap.csv_lines(lines), lines), f"{new_output_dir(spark, 'capture_ingest')}/flows")
 
 
+def capture_folder_ingest(spark: SparkSession, captures: str) -> DataFrame:
+    """Store the typed rows of all CSV files in the folder ``captures``, malformed lines apart; return the stored flow rows."""
+    return cap.store_parsed(cap.read_flows(spark, captures), f"{new_output_dir(spark, 'capture_folder_ingest')}/flows")
+
 
 def _scaled_tiered(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
@@ -194,7 +195,7 @@ def flow_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def capture_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Distance of every measurement's distribution in new capture lines from that in the stored flows."""
     t = Tables(spark, folder)
-    return capture_drift(t.flows, cap.capture_file_ingest(t.capture_lines))
+    return capture_drift(t.flows, capture_file_ingest(spark, folder))
 
 
 def ingest_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
