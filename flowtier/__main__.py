@@ -11,17 +11,17 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from flowtier.plans import model_jobs, report_jobs, tables_jobs
+from flowtier.plans import model_jobs, report_jobs, stored_network_jobs, tables_jobs
 
 
 def jobs() -> dict:
     out = {}
-    for mod in (tables_jobs, report_jobs, model_jobs):
+    for mod in (tables_jobs, report_jobs, model_jobs, stored_network_jobs):
         for name in dir(mod):
             fn = getattr(mod, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != mod.__name__:
                 continue
-            if name in ("latest_run_id", "history_curves"):
+            if name in ("latest_run_id", "history_curves", "stored_run", "stored_job_log"):
                 continue
             out[name] = fn
     return out

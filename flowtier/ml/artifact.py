@@ -53,7 +53,7 @@ class FlowModel:
 
     def score_flows(self, flows: DataFrame) -> DataFrame:
         """Score raw flow rows: ratios derived, absent or non-finite features 0."""
-        vec = feature_vector(flows.columns)
+        vec = feature_vector(flows.columns, self.features)
         return self.score_vectors(flows.withColumn("features", vec))
 
     # -- storage -----------------------------------------------------------

@@ -3,8 +3,7 @@
 Layers d → 512 → 256 → 128 → 4; each hidden layer is linear, batch norm,
 GELU and dropout.  The loss is class-weighted cross-entropy (weighted mean
 over the batch).  Adam adds weight decay to the gradient.  GELU uses the
-Gaussian CDF with erf from Abramowitz and Stegun formula 7.1.26
-(|error| < 1.5e-7), since numpy has no erf.
+exact Gaussian CDF.
 
 Only this module runs inside Python workers; Spark shards the rows and
 averages the shard results.
@@ -12,6 +11,8 @@ averages the shard results.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 HIDDEN = (512, 256, 128)
@@ -22,7 +23,24 @@ BN_MOMENTUM = 0.1
 ADAM_B1, ADAM_B2, ADAM_EPS = 0.9, 0.999, 1e-8
 
 
+# erf and its first derivative at points 1/256 apart; beyond 6 it is ±1 in double precision.
+_POINTS = np.arange(-6 * 256, 6 * 256 + 1) / 256
+_ERF = np.array([math.erf(c) for c in _POINTS])
+_SLOPE = 2 / np.sqrt(np.pi) * np.exp(-_POINTS * _POINTS)
+
+
 def erf(x: np.ndarray) -> np.ndarray:
+    """The error function to double precision: a Taylor polynomial about the nearest known point."""
+    x = np.clip(x, -6, 6)
+    at = np.rint(x * 256).astype(np.int64) + 6 * 256
+    c = _POINTS[at]
+    d, c2 = x - c, c * c
+    terms = 1 + d * (-c + d * ((2 * c2 - 1) / 3 + d * (c * (3 - 2 * c2) / 6 + d * (4 * c2 * c2 - 12 * c2 + 3) / 30)))
+    return _ERF[at] + _SLOPE[at] * d * terms
+
+
+def quick_erf(x: np.ndarray) -> np.ndarray:
+    """Abramowitz and Stegun's formula 7.1.26 (error below 1.5e-7), in half the time; used while training."""
     s = np.sign(x)
     a = np.abs(x)
     t = 1.0 / (1.0 + 0.3275911 * a)
@@ -30,11 +48,11 @@ def erf(x: np.ndarray) -> np.ndarray:
     return s * (1.0 - poly * np.exp(-a * a))
 
 
-def gelu(x):
+def gelu(x, erf=erf):
     return 0.5 * x * (1.0 + erf(x / np.sqrt(2.0)))
 
 
-def gelu_grad(x):
+def gelu_grad(x, erf=erf):
     cdf = 0.5 * (1.0 + erf(x / np.sqrt(2.0)))
     pdf = np.exp(-0.5 * x * x) / np.sqrt(2.0 * np.pi)
     return cdf + x * pdf
@@ -84,7 +102,7 @@ def forward(p: dict, x: np.ndarray, train: bool, rng=None):
         inv = 1.0 / np.sqrt(var + BN_EPS)
         zh = (z - mu) * inv
         y = p[f"g{i}"] * zh + p[f"be{i}"]
-        a = gelu(y)
+        a = gelu(y, quick_erf if train else erf)
         if train and DROPOUT[i] > 0:
             keep = (rng.random(a.shape) >= DROPOUT[i]) / (1.0 - DROPOUT[i])
         else:
@@ -120,7 +138,7 @@ def backward(p: dict, cache, dlogits: np.ndarray, train: bool, want_input: bool
         h, zh, inv, y, keep = cache[i]
         if keep is not None:
             dh = dh * keep
-        dy = dh * gelu_grad(y)
+        dy = dh * gelu_grad(y, quick_erf if train else erf)
         g[f"g{i}"] = (dy * zh).sum(0)
         g[f"be{i}"] = dy.sum(0)
         dzh = dy * p[f"g{i}"]

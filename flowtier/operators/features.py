@@ -44,8 +44,8 @@ def with_derived(df: DataFrame) -> DataFrame:
     return df.withColumns(ratio_columns(df.columns))
 
 
-def feature_vector(columns) -> Column:
-    """The 84 features as one array<double>; null, NaN, ±Inf or absent become 0.
+def feature_vector(columns, names=FEATURES) -> Column:
+    """The features ``names`` as one array<double>; null, NaN, ±Inf or absent become 0.
 
     The ratios are computed inline, so the vector needs no intermediate
     84-column projection (which would exceed code generation's field limit).
@@ -53,7 +53,7 @@ def feature_vector(columns) -> Column:
     cols = set(columns)
     ratios = ratio_columns(columns)
     entries = []
-    for name in FEATURES:
+    for name in names:
         if name in ratios:
             expr = ratios[name]
         elif name in cols:

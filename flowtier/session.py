@@ -31,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     if conf is None:
         conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         # Unset: fall back to a folder beside the warehouse, which a cluster
         # keeps on shared storage, and register it for checkpoint().
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -39,6 +41,17 @@ def shared_dir(spark: SparkSession) -> str:
     return conf.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The place of what later applications look up, such as models: the same in each of them.
+
+    It is the checkpoint folder as configured, without the sub-folder that
+    Spark gives every application in it.
+    """
+    folder = shared_dir(spark)
+    own = spark.sparkContext._jsc.getCheckpointDir()
+    return folder.rsplit("/", 1)[0] if own.isPresent() else folder
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a parquet table in the shared folder and read it back.
 

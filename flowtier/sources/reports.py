@@ -11,7 +11,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtier.session import shared_dir
+from flowtier.session import lasting_dir
 
 IMPORTANCE_SCHEMA = "feature string, importance double"
 HISTORY_SCHEMA = (
@@ -50,7 +50,7 @@ def finish_version(spark: SparkSession, path: str) -> None:
 
 
 def _versions(spark: SparkSession, folder: str, job: str) -> str:
-    return f"{shared_dir(spark)}/flowtier/{job}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    return f"{lasting_dir(spark)}/flowtier/{job}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
 
 def write_importance(spark: SparkSession, rows, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "flows", "capture_lines", "label_tiers", "response_policy", "model_runs",
-    "flow_predictions", "epoch_history", "feature_scores", "embeddings",
+    "flow_predictions", "epoch_history", "feature_scores", "network_weights", "embeddings",
 )
 
 
