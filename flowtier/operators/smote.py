@@ -79,14 +79,16 @@ def _top_k_pairs(k: int):
 
 def _search_blocks(blocks: DataFrame, k: int) -> DataFrame:
     """Candidate (group, query, candidate, distance) rows from block pairs."""
+    # Joined by group and block, so that the pairs of a large group are spread over tasks.
     q = blocks.select(
-        F.col("_g"), F.col("_b").alias("_qb"), F.col("_keys").alias("_qk"), F.col("_vecs").alias("_qv")
+        "_g", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)).alias("_with"),
+        F.col("_keys").alias("_qk"), F.col("_vecs").alias("_qv"),
     )
     r = blocks.select(
-        F.col("_g").alias("_g2"), F.col("_keys").alias("_rk"), F.col("_vecs").alias("_rv")
+        F.col("_g").alias("_g2"), F.col("_b"), F.col("_keys").alias("_rk"), F.col("_vecs").alias("_rv")
     )
     ship_package(blocks.sparkSession)
-    pairs = q.join(r, F.col("_g") == F.col("_g2")).select("_g", "_qk", "_qv", "_rk", "_rv")
+    pairs = q.join(r, (F.col("_g") == F.col("_g2")) & (F.col("_with") == F.col("_b"))).select("_g", "_qk", "_qv", "_rk", "_rv")
     return pairs.mapInPandas(_top_k_pairs(k), _CAND)
 
 
@@ -113,7 +115,7 @@ def exact_neighbors(
         "_b", F.pmod(F.xxhash64(F.lit(SEED), F.col("_k")), F.col("_nb"))
     )
     blocks = blocked.groupBy("_g", "_b").agg(
-        F.collect_list("_k").alias("_keys"), F.collect_list("_v").alias("_vecs")
+        F.max("_nb").alias("_nb"), F.collect_list("_k").alias("_keys"), F.collect_list("_v").alias("_vecs")
     )
     return _best(_search_blocks(blocks, k), k)
 
@@ -160,13 +162,14 @@ def approx_neighbors(
 
 def oversample(
     df: DataFrame, group: str, key: str, vec: str, k: int = 3, seed: int = SEED,
-    method: str = "exact", exact_max_rows: int = 50_000, **search,
+    method: str = "exact", keyed: bool = False, **search,
 ) -> DataFrame:
     """Originals plus synthetic rows so each group matches the largest.
 
     Output columns: ``key`` (null for synthetic rows), ``group``, ``vec``
-    and ``synthetic``.  With ``method='auto'`` groups above
-    ``exact_max_rows`` use approximate neighbours, the rest exact search.
+    and ``synthetic``.  With ``keyed``, synthetic rows have negative keys
+    instead, unique and the same in every run.  ``method`` is ``exact`` or
+    ``approx``, the neighbour search to use.
     Synthetic rows are spread evenly over a group's originals: with need
     m and n originals, each original seeds ⌊m/n⌋ rows and the first m mod n
     (in seeded hash order) one more.
@@ -185,28 +188,8 @@ def oversample(
         return originals
     minority = orig.filter(F.col("_grp").isin(needy))
 
-    sizes = {r["_grp"]: r["_n"] for r in crow}
-    if method == "approx":
-        large = needy
-    elif method == "auto":
-        large = [g for g in needy if sizes[g] > exact_max_rows]
-    else:
-        large = []
-    small_groups = [g for g in needy if g not in large]
-    parts = []
-    if small_groups:
-        parts.append(exact_neighbors(
-            minority.filter(F.col("_grp").isin(small_groups)), "_grp", "_k", "_v", k,
-            **{a: b for a, b in search.items() if a == "block_rows"},
-        ))
-    if large:
-        parts.append(approx_neighbors(
-            minority.filter(F.col("_grp").isin(large)), "_grp", "_k", "_v", k, seed=seed,
-            **{a: b for a, b in search.items() if a in ("directions", "window_rows")},
-        ))
-    nb = parts[0]
-    for p in parts[1:]:
-        nb = nb.unionByName(p)
+    find = exact_neighbors if method == "exact" else approx_neighbors
+    nb = find(minority, "_grp", "_k", "_v", k, **search)
 
     # Rank originals inside each group by a seeded hash, gap-free.
     ranked = with_ordinal(
@@ -220,7 +203,7 @@ def oversample(
     )
     copies = (F.floor(F.col("_m") / F.col("_n")) + (F.col("_rank") < F.col("_m") % F.col("_n")).cast("long"))
     seeds = ranked.withColumn("_c", copies).filter(F.col("_c") > 0).select(
-        "_grp", "_k", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("_j")
+        "_grp", "_k", "_n", "_rank", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("_j")
     )
     seeds = seeds.join(nb.select(F.col("_q").alias("_k"), "neighbors"), "_k", "left")
     pick = F.pmod(F.xxhash64(F.lit(seed), F.col("_k"), F.col("_j"), F.lit("z")),
@@ -231,27 +214,19 @@ def oversample(
     seeds = seeds.select(
         "_grp", "_k", z_key.alias("_z"),
         F.xxhash64(F.lit(seed), F.col("_k"), F.col("_j"), F.lit("u")).alias("_uh"),
+        # Copy j of the row ranked r is the group's synthetic row number j·n + r.
+        (F.col("_j") * F.col("_n") + F.col("_rank")).alias("_no"),
     ).withColumn("_u", mant)
     xv = orig.select(F.col("_k").alias("_xk"), F.col("_v").alias("_xv"))
     zv = orig.select(F.col("_k").alias("_zk"), F.col("_v").alias("_zv"))
     syn = seeds.join(xv, F.col("_k") == F.col("_xk")).join(zv, F.col("_z") == F.col("_zk"))
     syn_vec = F.zip_with("_xv", "_zv", lambda a, b: a + F.col("_u") * (b - a))
     vec_type = df.schema[vec].dataType
+    number = -1 - (F.col("_no") * len(needy) + F.array_position(F.array(*map(F.lit, sorted(needy))), F.col("_grp")) - 1)
     synthetic = syn.select(
-        F.lit(None).cast(df.schema[key].dataType).alias(key),
+        (number if keyed else F.lit(None)).cast(df.schema[key].dataType).alias(key),
         F.col("_grp").alias(group),
         syn_vec.cast(vec_type).alias(vec),
         F.lit(True).alias("synthetic"),
     )
     return originals.unionByName(synthetic)
-
-
-def smote_train_rows(split_rows: DataFrame, k: int = 3, seed: int = SEED, method: str = "exact") -> DataFrame:
-    """Oversample tiers of scaled rows: (flow_key, risk_tier, scaled, synthetic)."""
-    return oversample(split_rows, "risk_tier", "flow_key", "scaled", k, seed, method)
-
-
-def expected_rows(n_by_group: dict) -> int:
-    """Row count after oversampling: groups × the largest group."""
-    return len(n_by_group) * max(n_by_group.values()) if n_by_group else 0
-

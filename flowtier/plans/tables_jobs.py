@@ -158,9 +158,9 @@ def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smote_approx_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """As smote_oversample; tiers above the exact-search limit use projection windows."""
+    """As smote_oversample, with neighbours found in windows along random projections."""
     return sm.oversample(
-        _scaled_tiered(spark, folder), "risk_tier", cl.KEY, "scaled", 3, method="auto",
+        _scaled_tiered(spark, folder), "risk_tier", cl.KEY, "scaled", 3, method="approx",
     )
 
 
