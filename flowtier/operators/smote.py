@@ -221,7 +221,7 @@ def oversample(
     zv = orig.select(F.col("_k").alias("_zk"), F.col("_v").alias("_zv"))
     syn = seeds.join(xv, F.col("_k") == F.col("_xk")).join(zv, F.col("_z") == F.col("_zk"))
     syn_vec = F.zip_with("_xv", "_zv", lambda a, b: a + F.col("_u") * (b - a))
-    vec_type = df.schema[vec].dataType
+    vec_type = T.ArrayType(df.schema[vec].dataType.elementType)
     number = -1 - (F.col("_no") * len(needy) + F.array_position(F.array(*map(F.lit, sorted(needy))), F.col("_grp")) - 1)
     synthetic = syn.select(
         (number if keyed else F.lit(None)).cast(df.schema[key].dataType).alias(key),
