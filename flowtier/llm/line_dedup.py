@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtier.llm.texts import WORD, documents
+from flowtier.llm.texts import WORD, documents, put_back, set_aside
 from flowtier.session import materialize
 
 
@@ -77,9 +77,12 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, long_words: int =
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, long_words: int = 50) -> DataFrame:
-    """``docs`` without repeated runs of lines; documents emptied by that go."""
-    return remove_repeated_runs(docs, min_lines, long_words).filter(
-        (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)).select(docs.columns)
+    """``docs`` without repeated runs of lines; documents emptied by that go.
+
+    All other columns of ``docs`` stay as they are.
+    """
+    return put_back(remove_repeated_runs(set_aside(docs, "doc_id", "text"), min_lines, long_words).filter(
+        (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)), docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

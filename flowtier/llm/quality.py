@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtier.llm.texts import WORD, documents
+from flowtier.llm.texts import WORD, documents, put_back, set_aside
 from flowtier.session import materialize
 
 WINDOW = 8  # words
@@ -92,8 +92,10 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, min_do
     percent of them in repeated windows.  ``kept``: not failed, and frequent
     lines make up at most ``max_removed`` of the text's characters.  Rows that
     share a doc_id and source share their lines' verdict.  Null ids and
-    sources are values like any other.
+    sources are values like any other.  Columns of ``docs`` with the added
+    ones' names are replaced.
     """
+    docs = docs.drop("base_failed", "kept", "hashes")
     found = frequent_lines(docs.select("doc_id", "source", "text"), min_docs, max_share).withColumnsRenamed(
         {"doc_id": "found_id", "source": "found_source", "chars": "removed_chars_"})
     judged = text_counts(docs).withColumn("text_chars_", F.length("text"))
@@ -106,12 +108,16 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30, min_do
 
 
 def apply_quality_rules(docs: DataFrame, **limits) -> DataFrame:
-    """``docs`` without rejected documents and without frequent lines."""
+    """``docs`` without rejected documents and without frequent lines.
+
+    Repeated rows are judged alike; all columns of ``docs`` stay as they are.
+    """
     # Stored first, so that the verdict isn't worked out again inside a filter.
-    judged = materialize(judge(docs, **limits).select(*docs.columns, "hashes", "kept"), "quality").filter("kept")
+    judged = judge(set_aside(docs, "doc_id", "source", "text"), **limits)
+    judged = materialize(judged.select("doc_id", "source", "text", "others_", "hashes", "kept"), "quality").filter("kept")
     text = F.when(F.col("hashes").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"), lambda line: ~F.array_contains("hashes", _line_hash(line))), "\n"))
-    return judged.withColumn("text", text).select(docs.columns)
+    return put_back(judged.withColumn("text", text), docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

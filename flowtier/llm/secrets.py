@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtier.llm.texts import documents
+from flowtier.llm.texts import documents, put_back, set_aside
 from flowtier.session import new_output_dir
 
 
@@ -117,8 +117,8 @@ def find_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[Rule,
 
 def redact_secrets(docs: DataFrame, ledger: str | None = None, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mark``; overlapping
-    secrets by one."""
-    found = find_secrets(docs, ledger)
+    secrets by one.  Repeated rows are redacted alike; other columns stay."""
+    found = find_secrets(set_aside(docs, "text"), ledger)
     # Each span with the end of all before it: text in between is kept.
     before = F.aggregate("spans", F.array(F.lit(0).cast("long")), lambda ends, s: F.concat(
         ends, F.array(F.greatest(F.element_at(ends, -1), s["end"]))))
@@ -127,7 +127,8 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None, mark: str = "[SEC
             F.substring(F.col("text"), (F.get(ends, i) + 1).cast("int"), (s["start"] - F.get(ends, i)).cast("int")),
             F.lit(mark)))), ""),
         F.substring(F.col("text"), (F.element_at(ends, -1) + 1).cast("int"), F.length("text"))))[0]
-    return found.withColumn("text", F.when(F.size("spans") > 0, rebuilt).otherwise(F.col("text"))).select(docs.columns)
+    found = found.withColumn("text", F.when(F.size("spans") > 0, rebuilt).otherwise(F.col("text")))
+    return put_back(found, docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

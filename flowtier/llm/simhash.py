@@ -158,4 +158,4 @@ def keep_first_of_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
     Rows whose doc_id is null are kept.
     """
     extra = near_duplicates(docs, shingle, max_bits).filter("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").select([f"`{c}`" for c in docs.columns])

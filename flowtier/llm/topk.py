@@ -83,13 +83,17 @@ def _search(k: int):
 def search(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 16_384, query_block: int = 4_096) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's k best vectors.
 
-    ``vectors`` has vec_id and ``vector``, whole numbers of one length; rows for
-    which ``is_query`` holds are the queries.  A query's own row is no candidate.
-    Ties go to the smaller vec_id.  Rows with the same vec_id count once.  Scores
-    are exact up to 2**53.  Queries and vectors meet block by block.
+    ``vectors`` has vec_id and ``vector``, whole numbers; shorter vectors count as
+    ending in zeros.  Rows for which ``is_query`` holds are the queries.  A
+    query's own row is no candidate.  Ties go to the smaller vec_id.  Rows with
+    the same vec_id count once.  Scores are exact up to 2**53.  Queries and
+    vectors meet block by block.
     """
     ship_package(vectors.sparkSession)
     vectors = materialize(vectors.select("vec_id", "vector").dropDuplicates(["vec_id"]), "vectors")
+    longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    missing = F.array_repeat(F.lit(0).cast("long"), F.lit(longest) - F.size("vector"))
+    vectors = vectors.withColumn("vector", F.concat("vector", missing))
     queries = vectors.filter(is_query)
     blocks, query_blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, block), (queries, query_block)))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
