@@ -1,136 +1,169 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-Toxic and ordinary training texts each give a distribution over expressions
-(word stems), from the number of texts that have one.  What discounting takes
-off goes to a distribution that both classes share: Kneser-Ney continuation
-counts, the number of different contexts an expression follows.  So rare
-expressions, about which the classes say little, count alike for both.
+Toxic and ordinary training texts each give a distribution over words.  A word
+is read in steps, by its beginnings: each step has a probability given the one
+before, so that inflected and compound forms of an expression support each
+other.  What discounting takes off a step goes to a distribution that both
+classes share: Kneser-Ney continuation counts, the number of different words
+that a beginning has led to.  So rare words, about which the classes say little,
+count alike for both.
+
+The model is a table with a row for each beginning and word of the training
+texts.  Texts are kept as places in the word list of their block, and only these
+lists are joined to the model.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtier.llm.texts import documents, text_blocks
+from flowtier.llm.texts import documents
 from flowtier.session import materialize, ship_package
 
-STEMS = (4, 8)  # bytes of a word that tell it apart
-SLOTS = 1 << 21  # bounds each model: stems share slots by hash when there are more
+BEGINNINGS = (4, 8)  # letters
 DISCOUNT = 0.75
-IN_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
-
-
-def stems(b: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """A slot for each word's lower-cased stem of each length, and the bounds of each text's words."""
-    lower = np.concatenate([np.where((b >= 65) & (b <= 90), b + 32, b).astype(np.uint8), np.zeros(8, np.uint8)])
-    word = IN_WORD[lower]
-    fresh = word[:len(b)].copy()
-    fresh[1:] &= ~word[:len(b) - 1]
-    begins = bounds[:-1][bounds[:-1] < bounds[1:]]
-    fresh[begins] = word[begins]
-    at = np.flatnonzero(fresh)
-    ends = np.flatnonzero(~word)
-    size = np.minimum(ends[np.searchsorted(ends, at)], np.append(at[1:], len(b))) - at
-    letters = np.ndarray(len(b), np.uint64, lower, strides=(1,))[at]
-    out = []
-    for length in STEMS:
-        unused = (8 * (8 - np.minimum(size, length))).astype(np.uint64)
-        mixed = ((letters << unused) ^ unused) * np.uint64(0x9E3779B97F4A7C15)
-        out.append(((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(43)).astype(np.int32))
-    return out, np.searchsorted(at, bounds)
-
-
-def _stem_counts(batches):
-    """Per block of training texts (text, toxic, fold), stem length, fold and slot: texts of
-    each class with the stem, and a bit for each of 64 contexts that it follows."""
+BLOCK_LETTERS = 8_000_000
+WORDS = re.compile(r"[^\W_]+")
+MODELS = ("trial", "full")  # the first knows the texts of fold 0, the second all
+STRONGEST = 3  # words that are looked at besides the whole text
+
+
+def _blocks(batches, column: int):
+    """Record batches in slices of about ``BLOCK_LETTERS``, each with its texts' lower-case words."""
     for batch in batches:
-        for row, b, bounds in text_blocks(batch.column(0), 2_000_000):
-            found, at = stems(b, bounds)
-            doc = np.repeat(np.arange(len(bounds) - 1), np.diff(at))
-            toxic, fold = (np.asarray(batch.column(i).slice(row, len(bounds) - 1)) for i in (1, 2))
-            for length, slot in zip(STEMS, found):
-                if not len(slot):
-                    continue
-                context = np.uint64(1) << (np.append(0, slot[:-1]) % 64).astype(np.uint64)
-                order = np.lexsort((doc, slot, fold[doc]))
-                s, d, f = slot[order], doc[order], fold[doc[order]]
-                new = np.append(True, (s[1:] != s[:-1]) | (f[1:] != f[:-1]))
-                text = new | np.append(True, d[1:] != d[:-1])
-                first = np.flatnonzero(new)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(first), length, np.int32)), pa.array(f[first]), pa.array(s[first]),
-                    pa.array(np.add.reduceat((text & (toxic[d] == 0)).astype(np.int64), first)),
-                    pa.array(np.add.reduceat((text & (toxic[d] == 1)).astype(np.int64), first)),
-                    pa.array(np.bitwise_or.reduceat(context[order], first).view(np.int64)),
-                ], names=["length", "fold", "slot", "ordinary", "toxic", "contexts"])
-
-
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """log P(stem | toxic) - log P(stem | ordinary) by slot."""
-    shared = (contexts + 1) / (contexts + 1).sum()
-    p = [(np.maximum(c - DISCOUNT, 0) + (DISCOUNT * (c > 0).sum() + 1) * shared) / (c.sum() + 1) for c in (ordinary, toxic)]
-    return np.log(p[1] / p[0]).astype(np.float32)
-
-
-def train(labelled: DataFrame) -> np.ndarray:
-    """Log ratios by model, stem length and slot, from ``labelled`` (text, toxic, fold).
-
-    The first model knows the texts of fold 0, the second all.
+        words, size, start = [], 0, 0
+        for row, text in enumerate(batch.column(column)):
+            text = text.as_py() or ""
+            words.append(WORDS.findall(text.lower()))
+            size += len(text)
+            if size >= BLOCK_LETTERS or row == len(batch) - 1:
+                yield batch.slice(start, len(words)), words
+                words, size, start = [], 0, row + 1
+
+
+def _listed(words: list[list[str]]) -> tuple[pa.Array, np.ndarray]:
+    """The different words of some texts, and the place of each of the texts' words among them."""
+    found = pa.array([w for text in words for w in text], pa.string()).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy()
+
+
+def _word_counts(batches):
+    """Per block of training texts (text, toxic, fold): each word's number by fold and class."""
+    for rows, words in _blocks(batches, 0):
+        listed, at = _listed(words)
+        group = np.asarray(rows.column(2)) * 2 + np.asarray(rows.column(1))
+        counts = np.bincount(at * 4 + np.repeat(group, [len(w) for w in words]), minlength=4 * len(listed))
+        yield pa.RecordBatch.from_arrays(
+            [listed, *(pa.array(c) for c in counts.reshape(-1, 4).T)], names=["word", "o0", "t0", "o1", "t1"])
+
+
+def steps(word: Column) -> Column:
+    """The beginnings of a word, marked by ``~``, and the word itself."""
+    return F.array_compact(F.array(*(
+        F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("~"))) for n in BEGINNINGS), word))
+
+
+def train(labelled: DataFrame) -> DataFrame:
+    """The model of ``labelled`` (text, toxic 0 or 1, fold 0 or 1).
+
+    Per ``step``: for each of ``MODELS`` log P(step | toxic) - log P(step | ordinary),
+    given the step before, and under ``new_*`` the same for a next step that no
+    training text has.  The row of the empty step is the start of all words.
     """
     ship_package(labelled.sparkSession)
     counts = labelled.select("text", F.col("toxic").cast("int"), F.col("fold").cast("int")).mapInArrow(
-        _stem_counts, "length int, fold int, slot int, ordinary long, toxic long, contexts long")
-    counts = materialize(counts.groupBy("length", "fold", "slot").agg(
-        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.bit_or("contexts").alias("contexts")), "stems")
-    out = np.zeros((2, len(STEMS), SLOTS), np.float32)
-    for i, length in enumerate(STEMS):
-        table = np.zeros((2, 3, SLOTS))
-        contexts = np.zeros((2, SLOTS), np.int64)
-        for fold in (0, 1):  # at most SLOTS rows each
-            rows = counts.filter((F.col("length") == length) & (F.col("fold") == fold)).select(
-                "slot", "ordinary", "toxic", "contexts").toArrow()
-            slot = rows.column(0).to_numpy()
-            table[fold, 0, slot], table[fold, 1, slot] = rows.column(1).to_numpy(), rows.column(2).to_numpy()
-            contexts[fold, slot] = rows.column(3).to_numpy()
-        both = contexts[0] | contexts[1]
-        out[0, i] = log_ratios(table[0, 0], table[0, 1], np.bitwise_count(contexts[0]))
-        out[1, i] = log_ratios(table[:, 0].sum(0), table[:, 1].sum(0), np.bitwise_count(both))
-    return out
-
-
-def evidence(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Per document and model: for each stem length the text's mean log ratio,
-    so its length-normalised log-likelihoods compared, and the highest of any word.
-
-    A text without words, or null, has zeros.
-    """
+        _word_counts, "word string, o0 long, t0 long, o1 long, t1 long")
+    words = counts.groupBy("word").agg(
+        F.sum("o0").alias("trial_o"), F.sum("t0").alias("trial_t"),
+        F.sum(F.col("o0") + F.col("o1")).alias("full_o"), F.sum(F.col("t0") + F.col("t1")).alias("full_t"))
+    columns = [f"{m}_{c}" for m in MODELS for c in "ot"]
+    known = lambda m: F.col(f"{m}_o") + F.col(f"{m}_t") > 0
+    ways = words.select(F.posexplode(F.concat(F.array(F.lit("")), steps(F.col("word")))).alias("level", "step"),
+                        F.concat(F.array(F.lit("")), steps(F.col("word"))).alias("all"), *columns)
+    nodes = materialize(ways.groupBy("step", F.when(F.col("level") > 0, F.get("all", F.col("level") - 1)).alias("before")).agg(
+        *(F.sum(c).alias(c) for c in columns), *(F.count_if(known(m)).alias(f"{m}_words") for m in MODELS)), "word_steps")
+    after = nodes.filter("before is not null").groupBy("before").agg(
+        *(F.count_if(F.col(c) > 0).alias(f"{c}_next") for c in columns))
+    # What is left for continuations, by class: discounts, and one for steps that none has.
+    spare = lambda c: (DISCOUNT * F.coalesce(f"{c}_next", F.lit(0)) + 1) / (F.col(c) + 1)
+    places = nodes.join(after.withColumnRenamed("before", "step"), "step", "left").select(
+        F.col("step").alias("before"), *(F.col(f"{m}_words").alias(f"{m}_all_words") for m in MODELS),
+        *(F.col(c).alias(f"{c}_all") for c in columns), *(spare(c).alias(f"{c}_spare") for c in columns))
+
+    def ratio(m: str) -> Column:
+        shared = F.col(f"{m}_words") / (F.col(f"{m}_all_words") + 1)
+        shared = F.when(shared > 0, shared).otherwise(1 / (F.col(f"{m}_all_words") + 1))
+        o, t = (F.greatest(F.col(c) - DISCOUNT, F.lit(0)) / (F.col(f"{c}_all") + 1) + F.col(f"{c}_spare") * shared
+                for c in (f"{m}_o", f"{m}_t"))
+        return F.log(t / o).alias(m)
+
+    # Very many steps follow the start, whose single row is broadcast.
+    start = places.filter("before = ''")
+    first = nodes.filter("before = ''").join(F.broadcast(start), "before")
+    later = nodes.filter("before != ''").join(places.filter("before != ''"), "before")
+    ratios = first.unionByName(later).select("step", *(ratio(m) for m in MODELS))
+    new = places.select(F.col("before").alias("step"), *(
+        F.log(F.col(f"{m}_t_spare") / F.col(f"{m}_o_spare")).alias(f"new_{m}") for m in MODELS))
+    return materialize(new.join(ratios, "step", "left").fillna(0.0, list(MODELS)), "toxicity_model")
+
+
+def word_ratios(words: DataFrame, model: DataFrame) -> DataFrame:
+    """For each ``word``, log P(word | toxic) - log P(word | ordinary) under each of ``MODELS``."""
+    start = model.filter("step = ''").first()  # one row, or none without training texts
+    wanted = words.select("word", F.posexplode(steps(F.col("word"))).alias("level", "step"))
+    found = wanted.join(model, "step").groupBy("word").agg(
+        *(F.sum(m).alias(m) for m in MODELS),
+        *(F.max_by(f"new_{m}", "level").alias(f"new_{m}") for m in MODELS), F.bool_or(F.col("step") == F.col("word")).alias("seen"))
+    return words.join(found, "word", "left").select("word", *(
+        F.when(F.col("seen"), F.col(m)).otherwise(F.coalesce(F.col(m) + F.col(f"new_{m}"), F.lit(start[f"new_{m}"] if start else 0.0)))
+        .alias(m) for m in MODELS))
+
+
+def _index(batches):
+    """One row for each block of texts (doc_id, text): its documents, their words as places in a list, and the list."""
+    block = TaskContext.get().partitionId() << 32
+    for rows, words in _blocks(batches, 1):
+        listed, at = _listed(words)
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([block]), one(rows.column(0)), one(pa.array([len(w) for w in words], pa.int32())),
+            pa.array([at.astype(np.int32).tobytes()], pa.binary()), one(listed)],
+            names=["block", "doc_ids", "sizes", "places", "words"])
+        block += 1
+
+
+def _evidence(block: pa.Table, ratios: pa.Table) -> pa.Table:
+    """Per document of a block and model: the mean log ratio of its words, the highest, and the mean of the ``STRONGEST``."""
+    by_place = np.zeros((len(MODELS), len(ratios)))
+    by_place[:, ratios["place"].to_numpy()] = [ratios[m].to_numpy() for m in MODELS]
+    places = np.frombuffer(block["places"][0].as_py(), np.int32)
+    ends = np.cumsum(block["sizes"][0].values.to_numpy())
+    out = np.zeros((len(MODELS), len(ends), 3))
+    for doc, own in enumerate(np.split(places, ends[:-1])):
+        if len(own):
+            best = np.sort(by_place[:, np.unique(own)])[:, -STRONGEST:]
+            out[:, doc] = np.column_stack([by_place[:, own].mean(1), best[:, -1], best.sum(1) / STRONGEST])
+    lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), 3).cast(pa.list_(pa.float64())) for x in out]
+    return pa.table([block["doc_ids"][0].values, *lists], names=["doc_id", *MODELS])
+
+
+def evidence(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """``doc_id`` and, for each of ``MODELS``, a list of figures that compare a text's
+    length-normalised log-likelihoods.  A text without words, or null, has zeros."""
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    docs = docs.select("doc_id", "text")
-
-    def run(batches):
-        for batch in batches:
-            for row, b, bounds in text_blocks(batch.column(1), 2_000_000):
-                found, at = stems(b, bounds)
-                size = np.diff(at)
-                full = size > 0
-                out = np.zeros((len(ratios), len(size), 2 * len(STEMS)))
-                for model, table in enumerate(shared.value):
-                    for i, slot in enumerate(found):
-                        if len(slot):
-                            ratio = table[i][slot].astype(float)
-                            out[model, full, 2 * i] = np.add.reduceat(ratio, at[:-1][full]) / size[full]
-                            out[model, full, 2 * i + 1] = np.maximum.reduceat(ratio, at[:-1][full])
-                lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64()))
-                         for x in out]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(size)), *lists],
-                                                 names=["doc_id", "trial", "evidence"])
-
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {id_type}, trial array<double>, evidence array<double>")
+    blocks = materialize(docs.select("doc_id", "text").mapInArrow(
+        _index, f"block long, doc_ids array<{id_type}>, sizes array<int>, places binary, words array<string>"), "indexed_texts")
+    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    ratios = listed.join(word_ratios(listed.select("word").distinct(), model), "word").select(F.col("block").alias("of"), "place", *MODELS)
+    return blocks.drop("words").groupBy("block").cogroup(ratios.groupBy("of")).applyInArrow(
+        _evidence, f"doc_id {id_type}, trial array<double>, full array<double>")
 
 
 def fit(x: np.ndarray, toxic: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -160,13 +193,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, f
     known = labels.filter((part != 2) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).withColumn("fold", (part == 3).cast("int"))
     # Labels grow with the documents, so both sides are shuffled rather than one broadcast.
-    ratios = train(docs.select("doc_id", "text").filter(part != 2).join(known.hint("merge"), "doc_id"))
-    scored = materialize(evidence(docs, ratios), "toxicity")
+    model = train(docs.select("doc_id", "text").filter(part != 2).join(known.hint("merge"), "doc_id"))
+    scored = materialize(evidence(docs, model), "toxicity")
     trial = scored.join(known.filter("fold = 1"), "doc_id").orderBy(F.xxhash64("doc_id")).limit(fit_rows).select(
         "trial", F.col("toxic").cast("double")).toArrow()
-    x = np.array(trial.column(0).to_pylist(), float).reshape(-1, 2 * len(STEMS))
+    x = np.array(trial.column(0).to_pylist(), float).reshape(-1, 3)
     *weights, intercept = fit(x, trial.column(1).to_numpy()).tolist()
-    total = sum((F.get("evidence", i) * w for i, w in enumerate(weights)), F.lit(intercept))
+    total = sum((F.get("full", i) * w for i, w in enumerate(weights)), F.lit(intercept))
     return scored.select(
         "doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), (1 / (1 + F.exp(-total))).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
