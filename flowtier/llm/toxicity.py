@@ -19,6 +19,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,44 +114,58 @@ def train(labelled: DataFrame) -> DataFrame:
     return materialize(new.join(ratios, "step", "left").fillna(0.0, list(MODELS)), "toxicity_model")
 
 
-def word_ratios(words: DataFrame, model: DataFrame) -> DataFrame:
-    """For each ``word``, log P(word | toxic) - log P(word | ordinary) under each of ``MODELS``."""
-    start = model.filter("step = ''").first()  # one row, or none without training texts
-    wanted = words.select("word", F.posexplode(steps(F.col("word"))).alias("level", "step"))
-    found = wanted.join(model, "step").groupBy("word").agg(
-        *(F.sum(m).alias(m) for m in MODELS),
-        *(F.max_by(f"new_{m}", "level").alias(f"new_{m}") for m in MODELS), F.bool_or(F.col("step") == F.col("word")).alias("seen"))
-    return words.join(found, "word", "left").select("word", *(
-        F.when(F.col("seen"), F.col(m)).otherwise(F.coalesce(F.col(m) + F.col(f"new_{m}"), F.lit(start[f"new_{m}"] if start else 0.0)))
-        .alias(m) for m in MODELS))
-
-
 def _index(batches):
-    """One row for each block of texts (doc_id, text): its documents, their words as places in a list, and the list."""
+    """One row for each block of texts (doc_id, text): its documents, their words as places in
+    a word list, that list's words as places in a list of steps, and the steps."""
     block = TaskContext.get().partitionId() << 32
     for rows, words in _blocks(batches, 1):
         listed, at = _listed(words)
+        letters = pc.utf8_length(listed)
+        ways = pa.concat_arrays([
+            *(pc.if_else(pc.greater(letters, n), pc.binary_join_element_wise(pc.utf8_slice_codeunits(listed, 0, n), "~", ""), None)
+              for n in BEGINNINGS), listed]).dictionary_encode()
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        raw = lambda places: pa.array([places.astype(np.int32).tobytes()], pa.binary())
         yield pa.RecordBatch.from_arrays([
             pa.array([block]), one(rows.column(0)), one(pa.array([len(w) for w in words], pa.int32())),
-            pa.array([at.astype(np.int32).tobytes()], pa.binary()), one(listed)],
-            names=["block", "doc_ids", "sizes", "places", "words"])
+            raw(at), raw(ways.indices.fill_null(-1).to_numpy()), one(ways.dictionary)],
+            names=["block", "doc_ids", "sizes", "places", "ways", "steps"])
         block += 1
 
 
-def _evidence(block: pa.Table, ratios: pa.Table) -> pa.Table:
+def _word_ratios(ways: np.ndarray, found: pa.Table, start: list[float]) -> np.ndarray:
+    """Log ratios by model and word.  ``ways`` has each word's steps, -1 for none, ``found`` the
+    model's rows of steps, and ``start`` the log ratios of words that begin like no known one."""
+    rows = np.full(max(int(ways.max(initial=-1)), int(found["place"].to_numpy().max(initial=-1))) + 2, -1)
+    rows[found["place"].to_numpy()] = np.arange(len(found))
+    row = rows[ways]  # the last entry of rows stands for -1
+    out = np.zeros((len(MODELS), ways.shape[1]))
+    for i, m in enumerate(MODELS):
+        ratio, new = (np.append(found[c].to_numpy(), 0.0) for c in (m, f"new_{m}"))
+        out[i] = ratio[row].sum(0)
+        after = np.full(ways.shape[1], start[i])
+        for step in row:
+            after = np.where(step >= 0, new[step], after)
+        out[i] += np.where(row[-1] >= 0, 0.0, after)
+    return out
+
+
+def _evidence(start: list[float]):
     """Per document of a block and model: the mean log ratio of its words, the highest, and the mean of the ``STRONGEST``."""
-    by_place = np.zeros((len(MODELS), len(ratios)))
-    by_place[:, ratios["place"].to_numpy()] = [ratios[m].to_numpy() for m in MODELS]
-    places = np.frombuffer(block["places"][0].as_py(), np.int32)
-    ends = np.cumsum(block["sizes"][0].values.to_numpy())
-    out = np.zeros((len(MODELS), len(ends), 3))
-    for doc, own in enumerate(np.split(places, ends[:-1])):
-        if len(own):
-            best = np.sort(by_place[:, np.unique(own)])[:, -STRONGEST:]
-            out[:, doc] = np.column_stack([by_place[:, own].mean(1), best[:, -1], best.sum(1) / STRONGEST])
-    lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), 3).cast(pa.list_(pa.float64())) for x in out]
-    return pa.table([block["doc_ids"][0].values, *lists], names=["doc_id", *MODELS])
+
+    def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        ways, places = (np.frombuffer(block[c][0].as_py(), np.int32) for c in ("ways", "places"))
+        by_place = _word_ratios(ways.reshape(len(BEGINNINGS) + 1, -1), found, start)
+        ends = np.cumsum(block["sizes"][0].values.to_numpy())
+        out = np.zeros((len(MODELS), len(ends), 3))
+        for doc, own in enumerate(np.split(places, ends[:-1])):
+            if len(own):
+                best = np.sort(by_place[:, np.unique(own)])[:, -STRONGEST:]
+                out[:, doc] = np.column_stack([by_place[:, own].mean(1), best[:, -1], best.sum(1) / STRONGEST])
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), 3).cast(pa.list_(pa.float64())) for x in out]
+        return pa.table([block["doc_ids"][0].values, *lists], names=["doc_id", *MODELS])
+
+    return run
 
 
 def evidence(docs: DataFrame, model: DataFrame) -> DataFrame:
@@ -159,11 +174,16 @@ def evidence(docs: DataFrame, model: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = materialize(docs.select("doc_id", "text").mapInArrow(
-        _index, f"block long, doc_ids array<{id_type}>, sizes array<int>, places binary, words array<string>"), "indexed_texts")
-    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    ratios = listed.join(word_ratios(listed.select("word").distinct(), model), "word").select(F.col("block").alias("of"), "place", *MODELS)
-    return blocks.drop("words").groupBy("block").cogroup(ratios.groupBy("of")).applyInArrow(
-        _evidence, f"doc_id {id_type}, trial array<double>, full array<double>")
+        _index, f"block long, doc_ids array<{id_type}>, sizes array<int>, places binary, ways binary, steps array<string>"),
+        "indexed_texts")
+    start = model.filter("step = ''").first()  # one row, or none without training texts
+    key = F.xxhash64("step").alias("key")
+    values = [c for m in MODELS for c in (m, f"new_{m}")]
+    found = blocks.select(F.col("block").alias("of"), F.posexplode("steps").alias("place", "step")).select(
+        "of", "place", key).join(model.select(key, *values), "key").drop("key")
+    return blocks.drop("steps").groupBy("block").cogroup(found.groupBy("of")).applyInArrow(
+        _evidence([start[f"new_{m}"] if start else 0.0 for m in MODELS]),
+        f"doc_id {id_type}, trial array<double>, full array<double>")
 
 
 def fit(x: np.ndarray, toxic: np.ndarray, ridge: float = 1.0) -> np.ndarray:

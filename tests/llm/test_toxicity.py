@@ -48,11 +48,12 @@ def test_word_ratios_equal_plain_python(spark):
              ("things of a kind", 0), ("", 0), (None, 1), ("rottweiler", 0)]
     rows = spark.createDataFrame([(t, c, i % 2) for i, (t, c) in enumerate(texts)], "text string, toxic int, fold int")
     words = ["a", "rotten", "rottenest", "rottennessless", "kindness", "kind", "unheard", "things", "rottweiler"]
-    found = toxicity.word_ratios(spark.createDataFrame([(w,) for w in words], "word string"), toxicity.train(rows)).collect()
+    docs = spark.createDataFrame([(w, w) for w in words], "doc_id string, text string")
+    found = toxicity.evidence(docs, toxicity.train(rows)).collect()
     assert len(found) == len(words)
     for model, known in (("full", texts), ("trial", texts[::2])):
         for r in found:
-            assert r[model] == pytest.approx(plain_ratio(r["word"], [(t or "", c) for t, c in known]), abs=1e-9), (model, r["word"])
+            assert r[model][0] == pytest.approx(plain_ratio(r["doc_id"], [(t or "", c) for t, c in known]), abs=1e-9), (model, r)
 
 
 def test_toxic_documents_are_found_among_held_out_ones(spark):
