@@ -111,7 +111,11 @@ def train(labelled: DataFrame) -> DataFrame:
     ratios = first.unionByName(later).select("step", *(ratio(m) for m in MODELS))
     new = places.select(F.col("before").alias("step"), *(
         F.log(F.col(f"{m}_t_spare") / F.col(f"{m}_o_spare")).alias(f"new_{m}") for m in MODELS))
-    return materialize(new.join(ratios, "step", "left").fillna(0.0, list(MODELS)), "toxicity_model")
+    # Nothing follows a whole word.  Floats are exact enough and halve what is shuffled later.
+    goes_on = (F.col("step") == "") | F.endswith("step", F.lit("~"))
+    return materialize(new.join(ratios, "step", "left").select(
+        "step", *(F.coalesce(m, F.lit(0.0)).cast("float").alias(m) for m in MODELS),
+        *(F.when(goes_on, F.col(f"new_{m}")).otherwise(0.0).cast("float").alias(f"new_{m}") for m in MODELS)), "toxicity_model")
 
 
 def _index(batches):
@@ -179,8 +183,9 @@ def evidence(docs: DataFrame, model: DataFrame) -> DataFrame:
     start = model.filter("step = ''").first()  # one row, or none without training texts
     key = F.xxhash64("step").alias("key")
     values = [c for m in MODELS for c in (m, f"new_{m}")]
-    found = blocks.select(F.col("block").alias("of"), F.posexplode("steps").alias("place", "step")).select(
-        "of", "place", key).join(model.select(key, *values), "key").drop("key")
+    found = blocks.select(F.col("block").alias("of"), F.posexplode("steps").alias("place", "step")).select("of", "place", key)
+    # Stored, so that one shuffle's files are gone before the next begins.
+    found = materialize(found.join(model.select(key, *values), "key").drop("key"), "found_steps")
     return blocks.drop("steps").groupBy("block").cogroup(found.groupBy("of")).applyInArrow(
         _evidence([start[f"new_{m}"] if start else 0.0 for m in MODELS]),
         f"doc_id {id_type}, trial array<double>, full array<double>")

@@ -53,7 +53,7 @@ def test_word_ratios_equal_plain_python(spark):
     assert len(found) == len(words)
     for model, known in (("full", texts), ("trial", texts[::2])):
         for r in found:
-            assert r[model][0] == pytest.approx(plain_ratio(r["doc_id"], [(t or "", c) for t, c in known]), abs=1e-9), (model, r)
+            assert r[model][0] == pytest.approx(plain_ratio(r["doc_id"], [(t or "", c) for t, c in known]), abs=1e-5), (model, r)
 
 
 def test_toxic_documents_are_found_among_held_out_ones(spark):
