@@ -75,6 +75,11 @@ def confusion_counts(ev: DataFrame) -> DataFrame:
     counts = ev.groupBy(RUN, "actual", "predicted").agg(
         F.count(F.lit(1)).cast("long").alias("n")
     )
+    return with_zero_cells(counts)
+
+
+def with_zero_cells(counts: DataFrame) -> DataFrame:
+    """``counts`` (run, actual, predicted, n) with the cells that it lacks."""
     grid = _grid(counts.select(RUN).distinct())
     return grid.join(counts, [RUN, "actual", "predicted"], "left").select(
         RUN,

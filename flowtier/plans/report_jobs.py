@@ -9,6 +9,7 @@ from flowtier.operators import actions as act
 from flowtier.operators import evaluation as ev
 from flowtier.operators import history as hist
 from flowtier.operators import importance as imp
+from flowtier.operators import run_comparison as rc
 from flowtier.operators.thresholds import isolation_thresholds
 from flowtier.sources.tables import Tables
 
@@ -245,3 +246,15 @@ def isolation_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, what each confidence threshold for isolating devices would catch and get wrong."""
     t = Tables(spark, folder)
     return isolation_thresholds(t.flow_predictions, t.model_runs, t.flows, t.label_tiers)
+
+
+def run_switch_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which responses change if one recorded run replaces another, and which run is right."""
+    t = Tables(spark, folder)
+    return rc.run_switch_impact(t.flow_predictions, t.flows, t.label_tiers, t.response_policy)
+
+
+def holdout_leakage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, how many test flows training may have seen, and its figures without them."""
+    t = Tables(spark, folder)
+    return rc.holdout_leakage(t.flow_predictions, t.flows, t.label_tiers)
