@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtier.ml.network import NetConfig
 from flowtier.operators import smote
+from flowtier.operators.clean import clean
 from flowtier.plans import comparison_jobs as jobs
 from flowtier.plans.forest_job import ForestConfig, train_on
 from flowtier.plans.network_job import NetworkConfig
@@ -49,6 +50,22 @@ def test_networks_with_and_without_oversampling(spark, sf0001, monkeypatch):
     assert all(r["n_train"] == (largest if plain[k]["n_train"] else 0) for k, r in grown.items())
 
 
+def test_spelling_variants_of_listed_attacks_get_their_tier(spark, sf001, odd):
+    rows = jobs.unlisted_attack_triage(spark, sf001, ForestConfig(trees=30, max_depth=12)).collect()
+    t = Tables(spark, sf001)
+    tiers = {r["label"]: r["risk_tier"] for r in t.label_tiers.collect()}
+    plain = {label.strip().lower(): tier for label, tier in tiers.items()}
+    found = {r["label"]: r for r in rows}
+    assert found and not set(found) & set(tiers)
+    unlisted = clean(t.flows, "label").filter(F.col("label").isNull() | ~F.col("label").isin(*tiers))
+    assert {k: r["n"] for k, r in found.items()} == {r["label"]: r["count"] for r in unlisted.groupBy("label").count().collect()}
+    for label, r in found.items():
+        assert r["n"] == sum(r[f"n_tier{i}"] for i in range(4))
+        if r["n"] >= 5 and label and label.strip().lower() in plain:
+            assert r["likely_tier"] == plain[label.strip().lower()], label
+    assert jobs.unlisted_attack_triage(spark, odd).isEmpty()  # no clean flows to learn from
+
+
 @pytest.mark.parametrize("method", ["exact", "approx"])
 def test_synthetic_rows_have_stable_unique_keys(spark, method):
     df = spark.range(60).select("id", F.when(F.col("id") < 40, 0).when(F.col("id") < 59, 1).otherwise(2).alias("g"),
