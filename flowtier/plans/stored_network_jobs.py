@@ -44,9 +44,15 @@ def stored_responses(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/log") if path else None
 
 
+def tested_vectors(t: Tables) -> DataFrame:
+    """The model inputs of every distinct flow that a stored network was tested on, per run."""
+    tested = t.flow_predictions.select(RUN, KEY).distinct().join(t.network_weights.select(RUN).distinct(), RUN, "left_semi")
+    vectors = distinct_flows(t.flows, feature_vector(t.flows.columns).alias("features"))
+    # Spark takes an array for as small as one value; without the hint it would send all vectors through the driver.
+    return tested.join(vectors.hint("merge"), KEY).select(RUN, "features")
+
+
 def gradient_importance_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored network, each feature's share of the loss gradient over the flows it was tested on."""
     t = Tables(spark, folder)
-    tested = t.flow_predictions.select(RUN, KEY).distinct().join(t.network_weights.select(RUN).distinct(), RUN, "left_semi")
-    vectors = distinct_flows(t.flows, feature_vector(t.flows.columns).alias("features"))
-    return sn.gradient_importance(t.network_weights, tested.join(vectors, KEY).select(RUN, "features"))
+    return sn.gradient_importance(t.network_weights, tested_vectors(t))

@@ -111,6 +111,11 @@ def test_attribution_of_stored_runs(spark, sf0001):
     assert {r[0] for r in rows} == stored and all(abs(r[1] - 1) < 1e-9 and r[2] == 84 for r in rows)
 
 
+def test_tested_flows_are_not_broadcast(spark, sf0001):
+    plan = jobs.tested_vectors(Tables(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [flow_key" in plan
+
+
 SCORE = """
 import sys
 from pyspark.sql import SparkSession
