@@ -97,3 +97,23 @@ def test_rows_without_vectors_stay_but_never_seed(spark):
     assert counts == {0: 6, 1: 6}
     syn = [r["embedding"] for r in out.filter(F.col("synthetic")).collect()]
     assert len(syn) == 3 and all(v is not None and 1.0 <= v[0] <= 2.0 for v in syn)
+
+
+def test_block_pairs_are_not_shuffled(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(smote, "_met", lambda pairs, k: plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+                        or spark.createDataFrame([], smote._CAND))
+    _, df = _data(spark, np.random.default_rng(3), {1: 30})
+    smote.exact_neighbors(df, "risk_tier", "flow_key", "scaled", block_rows=8)
+    assert "CartesianProduct" in plans[0] and "Exchange" not in plans[0]
+
+
+def test_near_ties_far_from_the_origin_keep_their_order():
+    rng = np.random.default_rng(6)
+    x = 1e8 + rng.integers(0, 4, (60, 3)) / 8
+    nearest = smote._Nearest(np.arange(60), x, 3)
+    for part in (slice(0, 25), slice(25, 60)):
+        nearest.meet(np.arange(60)[part], x[part])
+    for i in range(60):
+        want = sorted((float(np.linalg.norm(x[i] - x[j])), j) for j in range(60) if j != i)[:3]
+        assert [j for _, j in want] == nearest.key[nearest.row == i].tolist()
