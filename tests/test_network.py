@@ -66,3 +66,25 @@ def test_shard_epoch_is_deterministic():
     b = nc.train_shard(st, x, y, w, 16, 1e-3, 1e-5, 9)
     assert all(np.array_equal(a[0]["p"][k], b[0]["p"][k]) for k in p)
     assert a[1] == b[1]
+
+
+def test_training_works_in_single_precision(monkeypatch):
+    seen = []
+    step = nc.adam_step
+    monkeypatch.setattr(nc, "adam_step", lambda p, g, *rest: (seen.extend(a.dtype for a in g.values()), step(p, g, *rest)))
+    p = nc.init_params(6, 3)
+    zeros = {k: np.zeros_like(v) for k, v in p.items() if nc.trainable(k)}
+    x = np.random.default_rng(5).normal(size=(40, 6))
+    new, *_ = nc.train_shard({"p": p, "m": zeros, "v": zeros, "t": 0}, x, np.arange(40) % 4, np.ones(4), 16, 1e-3, 1e-5, 9)
+    assert set(seen) == {np.dtype(np.float32)}
+    assert all(a.dtype == np.float64 for part in ("p", "m", "v") for a in new[part].values())
+
+
+def test_scoring_takes_a_bounded_number_of_rows_at_once(monkeypatch):
+    sizes = []
+    forward = nc.forward
+    monkeypatch.setattr(nc, "forward", lambda p, x, train: (sizes.append(len(x)), forward(p, x, train))[1])
+    p = nc.init_params(6, 3)
+    x = np.random.default_rng(5).normal(size=(2500, 6))
+    got = nc.probabilities(p, x)
+    assert max(sizes) <= nc.ROWS_AT_ONCE and np.allclose(got, nc.softmax(forward(p, x, False)[0]), rtol=1e-9)
