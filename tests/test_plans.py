@@ -6,6 +6,7 @@ import pytest
 
 from flowtier.plans import report_jobs as rj
 from flowtier.plans import tables_jobs as tj
+from flowtier.sources import capture
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -42,3 +43,10 @@ def test_flow_scan_prunes_columns(spark, sf001):
     flows_scan = [line for line in text.splitlines() if "flows.parquet" in line][0]
     for unused in ("capture_file", "observed_at", "ingested_at"):
         assert unused not in flows_scan.split("Location")[0]
+
+
+def test_capture_lines_are_parsed_once_for_the_store(spark, sf0001, monkeypatch):
+    calls = []
+    parse = capture.parse_lines
+    monkeypatch.setattr(capture, "parse_lines", lambda *a: (calls.append(1), parse(*a))[1])
+    assert tj.flow_store_upsert(spark, sf0001).count() > 0 and len(calls) == 1
