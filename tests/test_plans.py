@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowtier.operators.sampling import stratified_sample_of
 from flowtier.plans import report_jobs as rj
 from flowtier.plans import tables_jobs as tj
 from flowtier.sources import capture
@@ -45,6 +47,13 @@ def test_flow_scan_prunes_columns(spark, sf001):
         assert unused not in flows_scan.split("Location")[0]
 
 
+def test_a_sample_is_drawn_by_stratum_and_bucket(spark):
+    df = spark.range(1000).select(F.col("id").alias("flow_key"), F.lit("one").alias("label"))
+    sample = stratified_sample_of(df, "label", 0.2)
+    assert "_b#" in plan_text(sample).split("SortMergeJoin [")[1].split("]")[0]
+    assert sample.count() == 200
+
+
 def test_capture_lines_are_parsed_once_for_the_store(spark, sf0001, monkeypatch):
     calls = []
     parse = capture.parse_lines
