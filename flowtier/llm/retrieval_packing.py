@@ -36,8 +36,8 @@ def _passages(docs: DataFrame, window: int, end_id: int, path: str) -> DataFrame
         words = load(path)
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(batch.column(1)):
-                ids = np.append(words.encode(text.as_py() or ""), words.type.type(end_id))
+            for row, ids in enumerate(words.encode_all(batch.column(1))):
+                ids = np.append(ids, words.type.type(end_id))
                 for start in range(0, len(ids), window):
                     rows.append((row, start, len(ids)))
                     found.append(ids[start:start + window].tobytes())
@@ -61,9 +61,12 @@ def _tokens(batch: pa.RecordBatch, path: str) -> list[np.ndarray]:
 
 def _terms(tokens: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each passage's distinct terms in order, as passage numbers, terms and their counts."""
-    keys = np.repeat(np.arange(len(tokens)) * size, [len(t) for t in tokens]) + np.concatenate(tokens)
-    keys, count = np.unique(keys, return_counts=True)
-    return keys // size, keys % size, count
+    kind = np.uint32 if len(tokens) * size < 1 << 32 else np.int64  # short keys are sorted in half the time
+    keys = np.repeat(np.arange(len(tokens), dtype=kind) * kind(size), [len(t) for t in tokens]) + np.concatenate(tokens)
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    passage, term = np.divmod(keys[first].astype(np.int64), size)
+    return passage, term, np.diff(first, append=len(keys))
 
 
 class Statistics:

@@ -5,9 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowtier.llm import retrieval_packing as packing
+from flowtier.llm import word_tokens
 from flowtier.llm.word_tokens import default_tokenizer, load
 
 LONG = " ".join(f"word{i % 997}" for i in range(9_000))
@@ -28,6 +30,24 @@ def test_ids_equal_those_of_the_tokenizers_library():
         assert list(words.encode(text or "")) == words.library.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("at_once", [40, 32_000_000])
+def test_texts_encoded_together_keep_their_own_ids(monkeypatch, at_once):
+    monkeypatch.setattr(word_tokens, "AT_ONCE", at_once)
+    words = load(default_tokenizer())
+    texts = [*TEXTS, "x" * 100, "a  b\n", None]
+    found = [ids.tolist() for ids in words.encode_all(pa.array(["left out", *texts])[1:])]
+    assert found == [words.library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert list(words.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_each_different_word_is_encoded_once(monkeypatch):
+    words = load(default_tokenizer())
+    seen, find = [], words._words
+    monkeypatch.setattr(words, "_words", lambda listed: seen.extend(listed.to_pylist()) or find(listed))
+    list(words.encode_all(pa.array(["same words here", "here same", "words\nwords"])))
+    assert sorted(seen) == ["here", "same", "words"]
+
+
 @pytest.mark.parametrize("window", [64, 4096])
 def test_every_token_lies_in_one_piece_of_a_full_window(docs, window):
     words = load(default_tokenizer())
